@@ -12,3 +12,14 @@ work on stored tables and, where it makes sense, on live streams:
 """
 
 __all__ = ["session"]
+
+# Python functions that run inside tasks (pandas UDFs, mapInPandas, applyInPandas) are
+# shipped with the task by value, so executors need no installed copy of this package.
+try:
+    import sys as _sys
+
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, ValueError):
+    pass
