@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillflow.plans import cells, order_events, orders, topics, trades, visits
+from rillflow.plans import cells, order_events, orders, streams, topics, trades, visits
 
 
 class Job(NamedTuple):
@@ -97,7 +97,7 @@ JOBS: dict[str, Job] = {
                                         visits.VISIT_COUNT_UPSERT_CHANGELOG_SQL, _V),
     "retract_table_from_changelog": Job(visits.retract_table_from_changelog,
                                         visits.RETRACT_TABLE_FROM_CHANGELOG_SQL, _V),
-    "visit_count_upsert_table": Job(visits.visit_count_upsert_table,
+    "visit_count_upsert_table": Job(streams.visit_count_upsert_table_stream,
                                     visits.VISIT_COUNT_UPSERT_TABLE_SQL, _V),
     "fewest_visit_users": Job(visits.fewest_visit_users, visits.FEWEST_VISIT_USERS_SQL, _V),
     "url_lateral_split": Job(visits.url_lateral_split, visits.URL_LATERAL_SPLIT_SQL, _V),
@@ -106,7 +106,7 @@ JOBS: dict[str, Job] = {
     "url_split_udtf": Job(visits.url_split_udtf, visits.URL_SPLIT_UDTF_SQL, _V),
     "url_string_functions": Job(visits.url_string_functions, visits.URL_STRING_FUNCTIONS_SQL,
                                 _V),
-    "visit_location_interval_join": Job(visits.visit_location_interval_join,
+    "visit_location_interval_join": Job(streams.visit_location_interval_join_stream,
                                         visits.VISIT_LOCATION_INTERVAL_JOIN_SQL, _VL),
     "visit_location_sql_interval_join": Job(visits.visit_location_sql_interval_join,
                                             visits.VISIT_LOCATION_SQL_INTERVAL_JOIN_SQL, _VL),
@@ -150,28 +150,34 @@ JOBS: dict[str, Job] = {
         topics.READINGS_WINDOW_SUM_ALLOWED_LATENESS_SQL, _T),
     "readings_unkeyed_minute_sum": Job(topics.readings_unkeyed_minute_sum,
                                        topics.READINGS_UNKEYED_MINUTE_SUM_SQL, _T),
-    "declared_readings_insert_select": Job(topics.declared_readings_rows,
+    "declared_readings_insert_select": Job(streams.declared_readings_insert_select,
                                            topics.DECLARED_READINGS_INSERT_SELECT_SQL, _T),
     "word_frequency_sum": Job(topics.word_frequency_sum, topics.WORD_FREQUENCY_SUM_SQL, _T),
     "word_frequency_having": Job(topics.word_frequency_having,
                                  topics.WORD_FREQUENCY_HAVING_SQL, _T),
-    "word_count_stream_upsert": Job(topics.word_counts, topics.WORD_COUNT_STREAM_UPSERT_SQL,
+    "word_count_stream_upsert": Job(streams.word_count_stream_upsert,
+                                    topics.WORD_COUNT_STREAM_UPSERT_SQL,
                                     _T),
-    "word_increment_exactly_once": Job(topics.word_increments,
+    "word_increment_exactly_once": Job(streams.word_increment_exactly_once_stream,
                                        topics.WORD_INCREMENT_EXACTLY_ONCE_SQL, _T),
-    "signal_filter_to_topic": Job(topics.signal_filter_to_topic,
+    "signal_filter_to_topic": Job(streams.signal_filter_to_topic_stream,
                                   topics.SIGNAL_FILTER_TO_TOPIC_SQL, _T),
     "signal_like_filter_query": Job(topics.signal_like_filter_query,
                                     topics.SIGNAL_LIKE_FILTER_QUERY_SQL, _T),
-    "signal_fan_out_two_topics": Job(topics.signal_fan_out_two_topics,
+    "signal_fan_out_two_topics": Job(streams.signal_fan_out_two_topics_stream,
                                      topics.SIGNAL_FAN_OUT_TWO_TOPICS_SQL, _T),
     "keyed_signal_batches": Job(topics.keyed_signal_batches, topics.KEYED_SIGNAL_BATCHES_SQL,
                                 _T),
     "signal_cell_sliding_count": Job(topics.signal_cell_sliding_count,
                                      topics.SIGNAL_CELL_SLIDING_COUNT_SQL, _T),
-    "signal_topic_ingest": Job(topics.signal_topic_ingest, topics.SIGNAL_TOPIC_INGEST_SQL, _T),
+    "signal_topic_ingest": Job(streams.signal_topic_ingest_stream,
+                               topics.SIGNAL_TOPIC_INGEST_SQL, _T),
     "message_field_tokens": Job(topics.message_field_tokens, topics.MESSAGE_FIELD_TOKENS_SQL,
                                 _T),
     "reading_fields_increment_filter": Job(topics.reading_fields_increment_filter,
                                            topics.READING_FIELDS_INCREMENT_FILTER_SQL, _T),
+    # stateful streams
+    "streaming_category_avg_top3": Job(streams.streaming_category_avg_top3,
+                                       streams.STREAMING_CATEGORY_AVG_TOP3_SQL, _O),
+    "keyed_user_process": Job(streams.keyed_user_process, None, _E),
 }

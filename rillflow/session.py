@@ -6,6 +6,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# State store that keeps per-key state on local disk with changelog checkpoints; needed by
+# the stateful processors (several state variables per key) and scales to large state.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Settings every job relies on: UTC wall clock (formats and windows are defined in UTC),
 # adaptive execution for runtime re-planning, skew-join splitting, and no web UI.
 DEFAULT_CONF = {
@@ -15,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
 }
 
 
@@ -61,3 +66,8 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     restart that passes the same ``run_id`` resumes where the last run stopped.
     """
     return f"{checkpoint_root(spark)}/rillflow/{job}/{run_id or uuid.uuid4().hex}"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Select the RocksDB state store for streams started from now on in this session."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)

@@ -81,9 +81,9 @@ def decode_readings(records: DataFrame) -> DataFrame:
     parts = F.split(text, ",", -1)
     out = records.withColumns({
         "_n": F.size(parts),
-        "k": _int_field(parts.getItem(0), SIGNED_DIGITS, "int"),
-        "v": _int_field(parts.getItem(1), SIGNED_DIGITS, "int"),
-        "row_time": _strict_second_ts(parts.getItem(2), quoted=True),
+        "k": _int_field(F.get(parts, F.lit(0)), SIGNED_DIGITS, "int"),
+        "v": _int_field(F.get(parts, F.lit(1)), SIGNED_DIGITS, "int"),
+        "row_time": _strict_second_ts(F.get(parts, F.lit(2)), quoted=True),
     })
     valid = (F.col("_n") == 3) & F.col("k").isNotNull() & F.col("v").isNotNull() \
         & F.col("row_time").isNotNull()
@@ -96,9 +96,9 @@ def decode_words(records: DataFrame) -> DataFrame:
     parts = F.split(text, ",", -1)
     out = records.withColumns({
         "_n": F.when(text.isNotNull(), F.size(parts)),
-        "word": parts.getItem(0),
-        "frequency": _int_field(parts.getItem(1), JAVA_DIGITS, "int"),
-        "ts_ms": _int_field(parts.getItem(2), JAVA_DIGITS, "bigint"),
+        "word": F.get(parts, F.lit(0)),
+        "frequency": _int_field(F.get(parts, F.lit(1)), JAVA_DIGITS, "int"),
+        "ts_ms": _int_field(F.get(parts, F.lit(2)), JAVA_DIGITS, "bigint"),
     })
     valid = (F.col("_n") >= 3) & F.col("frequency").isNotNull() & F.col("ts_ms").isNotNull()
     return _finish(out, valid, ["word", "frequency", "ts_ms"])
@@ -110,9 +110,9 @@ def decode_signals(records: DataFrame) -> DataFrame:
     parts = F.split(text, ",", -1)
     out = records.withColumns({
         "_n": F.when(text.isNotNull(), F.size(parts)),
-        "imsi": parts.getItem(0),
-        "lac": parts.getItem(1),
-        "cell": parts.getItem(2),
+        "imsi": F.get(parts, F.lit(0)),
+        "lac": F.get(parts, F.lit(1)),
+        "cell": F.get(parts, F.lit(2)),
     })
     return _finish(out, F.col("_n") == 3, ["imsi", "lac", "cell"])
 
@@ -123,10 +123,10 @@ def decode_ticker(records: DataFrame) -> DataFrame:
     parts = F.split(text, ",", -1)
     out = records.withColumns({
         "_n": F.when(text.isNotNull(), F.size(parts)),
-        "symbol": parts.getItem(0),
-        "tax": parts.getItem(1),
-        "price": _int_field(parts.getItem(2), SIGNED_DIGITS, "bigint"),
-        "rowtime": _strict_second_ts(parts.getItem(3), quoted=False),
+        "symbol": F.get(parts, F.lit(0)),
+        "tax": F.get(parts, F.lit(1)),
+        "price": _int_field(F.get(parts, F.lit(2)), SIGNED_DIGITS, "bigint"),
+        "rowtime": _strict_second_ts(F.get(parts, F.lit(3)), quoted=False),
     })
     valid = (F.col("_n") == 4) & F.col("price").isNotNull() & F.col("rowtime").isNotNull()
     return _finish(out, valid, ["symbol", "tax", "price", "rowtime"])
