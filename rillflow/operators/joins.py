@@ -77,3 +77,17 @@ def window_cogroup(left: DataFrame, right: DataFrame, key: str, left_ts: str,
         F.col(key).alias("_k"), window_col(right_ts, size_s).start.alias("_ws")).agg(*right_aggs)
     return ls.join(rs, ["_k", "_ws"], "full_outer") \
         .withColumnRenamed("_k", key).withColumnRenamed("_ws", "w_start")
+
+
+def window_cogroup_apply(left: DataFrame, right: DataFrame, key: str, left_ts: str,
+                         right_ts: str, size_s: float, fn, schema) -> DataFrame:
+    """Hand both sides' rows for each key and tumbling window to ``fn(key, left, right)``
+    (pandas frames, either possibly empty); ``key`` is ``(key, w_start)``.
+
+    Use when the function needs the rows themselves; when it needs only per-side
+    summaries, ``window_cogroup`` avoids moving rows into Python.
+    """
+    lw = left.withColumn("w_start", window_col(left_ts, size_s).start)
+    rw = right.withColumn("w_start", window_col(right_ts, size_s).start)
+    return lw.groupBy(key, "w_start").cogroup(rw.groupBy(key, "w_start")) \
+        .applyInPandas(fn, schema)

@@ -171,3 +171,26 @@ def ticker(messages: DataFrame) -> DataFrame:
     good, _ = split_valid(decode_ticker(topic_records(messages, TICKER_TOPIC)))
     return good.select("msg_partition", "msg_offset", "msg_ts", "symbol", "tax", "price",
                        "rowtime")
+
+
+def csv_encode(columns: list, sep: str = ",", quote: str | None = None,
+               terminator: str = "") -> Column:
+    """Encode fields as one message text: ``sep``-separated, each field optionally wrapped
+    in ``quote`` (an inner quote is doubled), ending with ``terminator``. Nulls become
+    empty fields."""
+    fields = []
+    for c in columns:
+        text = F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit(""))
+        if quote:
+            text = F.concat(F.lit(quote), F.replace(text, F.lit(quote), F.lit(quote * 2)),
+                            F.lit(quote))
+        fields.append(text)
+    return F.concat(F.concat_ws(sep, *fields), F.lit(terminator))
+
+
+def keyed_messages(df: DataFrame, key: str, columns: list[str] | None = None,
+                   sep: str = ",") -> DataFrame:
+    """Broker-shaped rows: ``key`` is the key field as text, ``value`` the whole row."""
+    cols = columns or df.columns
+    return df.select(F.col(key).cast("string").alias("key"),
+                     csv_encode(cols, sep).alias("value"))

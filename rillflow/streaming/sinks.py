@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rillflow.operators.changelog import apply_upserts
+from rillflow.operators.changelog import apply_retractions, apply_upserts
+from rillflow.operators.windows import window_col
 
 
 def _trigger(writer, available_now: bool, every: str | None):
@@ -125,3 +126,27 @@ def topic_sink(stream: DataFrame, topic: str, checkpoint: str, value: Column,
             .option("checkpointLocation", checkpoint)
         return _trigger(writer, available_now, None).start()
     return append_files(out, path, checkpoint, available_now=available_now)
+
+
+def write_window_batches(df: DataFrame, ts: str, size_s: float, path: str,
+                         column: str = "batch_start") -> None:
+    """Write rows grouped into tumbling windows of ``ts``: each window with rows becomes
+    one folder ``column=<start>`` written as a unit; empty windows write nothing."""
+    out = df.withColumn(column, window_col(ts, size_s).start)
+    out.repartition(column).write.mode("overwrite").partitionBy(column).parquet(path)
+
+
+def retract_changes(stream: DataFrame, root: str, checkpoint: str,
+                    available_now: bool = True) -> StreamingQuery:
+    """Record adds and retractions per micro-batch (replay-safe folders)."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_folder(batch, root, batch_id)
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, None).start()
+
+
+def read_retracted(spark: SparkSession, root: str, row: Sequence[str],
+                   order: Sequence[str], is_add: str = "is_add"):
+    """The table the recorded changes describe, and the rejected retractions."""
+    return apply_retractions(spark.read.parquet(root).drop("batch_id"), row, order, is_add)

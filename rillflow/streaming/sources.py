@@ -59,14 +59,19 @@ def topic_stream(spark: SparkSession, source: str, topics: Sequence[str] | None
     return df
 
 
-def dedupe_records(stream: DataFrame, horizon: str = "10 minutes") -> DataFrame:
+def dedupe_records(stream: DataFrame, horizon: str | None = "10 minutes") -> DataFrame:
     """Drop redelivered copies of a record on a stream.
 
-    Copies repeat the record id and producer time, so keeping ids for ``horizon`` of
-    producer time bounds the state while catching every copy that arrives within it.
+    Copies repeat the record id and producer time. With ``horizon``, record ids are kept
+    for that long in producer time: state stays bounded, every copy delivered within the
+    horizon is caught, and a record arriving more than ``horizon`` behind the newest
+    producer time seen is treated as late and dropped. ``horizon=None`` keeps every id
+    (exact whatever the delay, state grows with the number of records).
     """
-    return stream.withWatermark("msg_ts", horizon) \
-        .dropDuplicatesWithinWatermark(["topic", "msg_partition", "msg_offset"])
+    ids = ["topic", "msg_partition", "msg_offset"]
+    if horizon is None:
+        return stream.dropDuplicates(ids)
+    return stream.withWatermark("msg_ts", horizon).dropDuplicatesWithinWatermark(ids)
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
