@@ -48,9 +48,9 @@ def _combine(op: str, carry: Column, local: Column) -> Column:
     return F.greatest(carry, local)
 
 
-def _frame(inclusive: bool, backward: bool) -> tuple[int, int]:
-    if backward:
-        return (Window.currentRow if inclusive else 1), Window.unboundedFollowing
+def _frame(inclusive: bool) -> tuple[int, int]:
+    # Always a growing frame from the partition start: Spark evaluates it in one pass,
+    # whereas frames ending at the partition end are re-aggregated for every row.
     return Window.unboundedPreceding, (Window.currentRow if inclusive else -1)
 
 
@@ -69,10 +69,13 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     """
     keys = list(keys)
     order_cols = [_col(c) for c in order]
+    if backward:
+        # The rows after a row are the rows before it in the reversed order.
+        order_cols = [c.desc() for c in order_cols]
     for op, _ in aggs.values():
         if op not in _LOCAL:
             raise ValueError(f"unsupported running aggregate {op!r}")
-    lo, hi = _frame(inclusive, backward)
+    lo, hi = _frame(inclusive)
 
     if bucket is None:
         w = (Window.partitionBy(*keys).orderBy(*order_cols) if keys

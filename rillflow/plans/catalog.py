@@ -180,4 +180,10 @@ JOBS: dict[str, Job] = {
     "streaming_category_avg_top3": Job(streams.streaming_category_avg_top3,
                                        streams.STREAMING_CATEGORY_AVG_TOP3_SQL, _O),
     "keyed_user_process": Job(streams.keyed_user_process, None, _E),
+    # side outputs and quarantines
+    "lac_minute_dropped_reports": Job(cells.lac_minute_dropped_reports, None, _C),
+    "trade_date_quarantine": Job(trades.trade_date_quarantine, None, _TR),
+    "readings_quarantine": Job(topics.readings_quarantine, None, _T),
+    "category_top3_shops_by_avg_unranked": Job(orders.category_top3_shops_by_avg_unranked,
+                                               None, _O),
 }

@@ -175,22 +175,27 @@ def imsi_sessions_dynamic_gap(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("imsi", "s_start", "s_end", "n")
 
 
+def _signal_partial(rows: pd.DataFrame) -> pd.DataFrame:
+    g = rows.groupby("imsi", dropna=False, sort=False)["signal_dbm"]
+    return pd.DataFrame({"total": g.sum(min_count=0), "cnt": g.count()}).reset_index()
+
+
+def _signal_merge(accs: pd.DataFrame) -> pd.DataFrame:
+    return accs.groupby("imsi", dropna=False, sort=False)[["total", "cnt"]].sum().reset_index()
+
+
+def _signal_result(merged: pd.DataFrame) -> pd.DataFrame:
+    mean = (merged["total"] / merged["cnt"]).where(merged["cnt"] > 0)
+    return pd.DataFrame({"imsi": merged["imsi"], "n": merged["cnt"], "mean_dbm": mean})
+
+
 def imsi_signal_mean_udaf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean signal per subscriber through a user aggregate with a (sum, count)
     accumulator whose partial results merge by adding."""
     df = read_table(spark, data_dir, TABLE, ["imsi", "signal_dbm"])
-
-    def add(acc, values):
-        v = values.dropna()
-        return acc[0] + int(v.sum()), acc[1] + int(v.count())
-
-    res = aggregate_with_accumulator(
-        df, ["imsi"], "signal_dbm",
-        create=lambda: (0, 0), add=add,
-        merge=lambda a, b: (a[0] + b[0], a[1] + b[1]),
-        result=lambda a: (a[1], a[0] / a[1] if a[1] else None),
+    return aggregate_with_accumulator(
+        df, ["imsi"], _signal_partial, _signal_merge, _signal_result,
         acc_schema="total bigint, cnt bigint", result_schema="n bigint, mean_dbm double")
-    return res.select("imsi", "n", "mean_dbm")
 
 
 def imsi_window_collect(spark: SparkSession, data_dir: str) -> DataFrame:

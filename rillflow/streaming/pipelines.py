@@ -154,9 +154,15 @@ def interval_join_pairs(visits: DataFrame, locations: DataFrame, work: str,
     """Stream-stream interval join of visits and location reports of the same user
     within ±``bound_s``; both sides carry watermarks so join state is evicted once no
     later row can match. Pairs are appended exactly once to ``work/pairs``."""
-    v = visits.withWatermark("ts", delay).alias("v")
-    loc = locations.withWatermark("ts", delay).alias("l")
-    cond = F.expr(f"""v.user_name = l.user_name AND
+    # A time slice joins the key, as in the batch interval join, so a busy user's join
+    # state is split by slice; each visit looks at the slices its interval touches.
+    width = 2 * bound_s * 1_000_000
+    v = visits.withWatermark("ts", delay).withColumn("_slice", F.explode(F.sequence(
+        F.floor((F.unix_micros("ts") - bound_s * 1_000_000) / width),
+        F.floor((F.unix_micros("ts") + bound_s * 1_000_000) / width)))).alias("v")
+    loc = locations.withWatermark("ts", delay).withColumn(
+        "_slice", F.floor(F.unix_micros("ts") / width)).alias("l")
+    cond = F.expr(f"""v.user_name = l.user_name AND v._slice = l._slice AND
         l.ts BETWEEN v.ts - INTERVAL {bound_s} SECONDS AND v.ts + INTERVAL {bound_s} SECONDS""")
     pairs = v.join(loc, cond, "inner").select(
         F.col("v.visit_id").alias("visit_id"), F.col("l.loc_id").alias("loc_id"),
