@@ -26,9 +26,12 @@ def mark_visits(df: DataFrame, key: str, area: str, ts: str, tiebreak: str,
     """Add ``is_new``, ``prev_ts``, ``visit_start``, ``visit_idx`` (the key's visit count
     so far, from 1) and ``dwell_ms`` (time since the visit began, truncated to ms)."""
     order = [ts, tiebreak]
+    slices = None
+    if bucket is not None:
+        df, slices = df.withColumn("_slice", bucket), "_slice"
     prev = running(df, [key], order,
                    {"_prev": last_row(order, F.col(area).alias("a"), F.col(ts).alias("t"))},
-                   bucket, inclusive=False)
+                   slices, inclusive=False)
     prev = prev.withColumns({
         "is_new": F.col("_prev").isNull() | (F.col("_prev.a") != F.col(area)),
         "prev_ts": F.col("_prev.t"),
@@ -36,8 +39,10 @@ def mark_visits(df: DataFrame, key: str, area: str, ts: str, tiebreak: str,
     marked = running(prev, [key], order, {
         "_start": last_row(order, F.col(ts).alias("t"), when=F.col("is_new")),
         "visit_idx": ("sum", F.col("is_new").cast("bigint")),
-    }, bucket)
+    }, slices)
     marked = marked.withColumn("visit_start", F.col("_start.t")).drop("_start")
+    if slices:
+        marked = marked.drop(slices)
     return marked.withColumn("dwell_ms", _ms_between(F.col(ts), F.col("visit_start")))
 
 

@@ -55,7 +55,7 @@ def _frame(inclusive: bool) -> tuple[int, int]:
 
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-            aggs: Mapping[str, Agg], bucket: Column | None = None,
+            aggs: Mapping[str, Agg], bucket: Column | str | None = None,
             inclusive: bool = True, backward: bool = False) -> DataFrame:
     """Add one column per ``aggs`` entry: ``name -> (op, expression)``.
 
@@ -65,7 +65,9 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     Null keys form one group, as in ``groupBy``.
 
     ``bucket`` must never decrease along ``order``. Without it the scan is one window
-    per key, which is right only when no key is large.
+    per key, which is right only when no key is large. A bucket given as the name of an
+    existing column is kept, so chained scans over the same keys share one partitioning
+    and shuffle only once.
     """
     keys = list(keys)
     order_cols = [_col(c) for c in order]
@@ -84,33 +86,39 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                                for name, (op, expr) in aggs.items()})
 
     names = list(aggs)
-    data = df.withColumn("_rf_b", bucket)
-    local_w = Window.partitionBy(*keys, "_rf_b").orderBy(*order_cols).rowsBetween(lo, hi)
+    if isinstance(bucket, str):
+        b, data = bucket, df
+    else:
+        b, data = "_rf_b", df.withColumn("_rf_b", bucket)
+    local_w = Window.partitionBy(*keys, b).orderBy(*order_cols).rowsBetween(lo, hi)
     local = data.withColumns({
         f"_rf_l{i}": _LOCAL[aggs[n][0]](aggs[n][1]).over(local_w) for i, n in enumerate(names)
     })
 
-    totals = data.groupBy(*keys, "_rf_b").agg(*[
+    # Slice totals aggregate the input directly: map-side partial aggregation over the
+    # columns they need, so the summary shuffle carries one row per (key, slice, task).
+    totals = data.groupBy(*keys, b).agg(*[
         _LOCAL[aggs[n][0]](aggs[n][1]).alias(f"_rf_t{i}") for i, n in enumerate(names)
     ])
-    bucket_order = F.col("_rf_b").desc() if backward else F.col("_rf_b").asc()
+    bucket_order = F.col(b).desc() if backward else F.col(b).asc()
     carry_w = (Window.partitionBy(*keys).orderBy(bucket_order) if keys
                else Window.orderBy(bucket_order)).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
         *[F.col(k).alias(f"_rf_k{j}") for j, k in enumerate(keys)],
-        F.col("_rf_b").alias("_rf_cb"),
+        F.col(b).alias("_rf_cb"),
         *[_CARRY[aggs[n][0]](F.col(f"_rf_t{i}")).over(carry_w).alias(f"_rf_c{i}")
           for i, n in enumerate(names)],
     )
-    cond = [local["_rf_b"] == carry["_rf_cb"]]
+    cond = [local[b] == carry["_rf_cb"]]
     cond += [local[k].eqNullSafe(carry[f"_rf_k{j}"]) for j, k in enumerate(keys)]
     joined = local.join(carry, cond, "left")
     out = joined.withColumns({
         n: _combine(aggs[n][0], F.col(f"_rf_c{i}"), F.col(f"_rf_l{i}"))
         for i, n in enumerate(names)
     })
-    drop = ["_rf_b", "_rf_cb"] + [f"_rf_k{j}" for j in range(len(keys))]
-    drop += [f"_rf_l{i}" for i in range(len(names))] + [f"_rf_c{i}" for i in range(len(names))]
+    drop = (["_rf_b"] if b == "_rf_b" else []) + ["_rf_cb"]
+    drop += [f"_rf_k{j}" for j in range(len(keys))]
+    drop += [f"_rf_{x}{i}" for x in "lc" for i in range(len(names))]
     return out.drop(*drop)
 
 
