@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillflow.operators.scan import running
+
 
 def top_n(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int,
           rank: str | None = "rank_num") -> DataFrame:
@@ -25,10 +27,18 @@ def top_n(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int,
 
 
 def rank_all(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-             rank: str = "rank_num") -> DataFrame:
-    """Number every row within its key, 1, 2, 3... with no gaps and no cut-off."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(rank, F.row_number().over(w))
+             rank: str = "rank_num", bucket: Column | None = None) -> DataFrame:
+    """Number every row within its key, 1, 2, 3... with no gaps and no cut-off.
+
+    With ``bucket`` (a column that never decreases along ``order``, such as the leading
+    sort value), the numbering is a sliced running count, so a key with many rows is
+    numbered in parallel slices.
+    """
+    if bucket is None:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return df.withColumn(rank, F.row_number().over(w))
+    counted = running(df, keys, order, {rank: ("count", F.lit(1))}, bucket)
+    return counted.withColumn(rank, F.col(rank).cast("int"))
 
 
 def order_limit(df: DataFrame, order: Sequence[Column], n: int,

@@ -125,7 +125,8 @@ def category_top3_shops_by_avg_unranked(spark: SparkSession, data_dir: str) -> D
 def category_shop_rank_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shop numbered within its category by ascending integer average."""
     ranked = ranking.rank_all(_shop_avgs(spark, data_dir), ["category"],
-                              [F.col("avg_amount").asc(), F.col("shop_id").asc()])
+                              [F.col("avg_amount").asc(), F.col("shop_id").asc()],
+                              bucket=F.col("avg_amount"))
     return ranked.select("category", "shop_id", "avg_amount", "rank_num")
 
 

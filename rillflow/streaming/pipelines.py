@@ -170,3 +170,42 @@ def interval_join_pairs(visits: DataFrame, locations: DataFrame, work: str,
         F.col("l.location").alias("location"), F.col("v.ts").alias("visit_ts"),
         F.col("l.ts").alias("loc_ts"))
     return sinks.append_files(pairs, f"{work}/pairs", f"{work}/checkpoint")
+
+
+def readings_window_sums(messages: DataFrame, work: str, size_s: int = 5,
+                         delay_s: int = 5) -> StreamingQuery:
+    """Sensor readings summed per k and tumbling event-time window on a live stream.
+
+    Rows are decoded (malformed ones quarantined per micro-batch), the watermark trails
+    the largest event time by ``delay_s``, and each window is published once, as
+    ``k,start,sum``, when the watermark passes its end. Spark advances the watermark
+    between micro-batches, so lateness is judged per batch rather than per row.
+    """
+    # One watermark, on event time, serves both the copy filter and the windows: copies
+    # repeat the event time, so they meet within the same delay.
+    decoded = topics.decode_readings(messages.where(F.col("topic") == topics.READINGS_TOPIC))
+    sums = decoded.where(F.col("valid")).withWatermark("row_time", f"{delay_s} seconds") \
+        .dropDuplicatesWithinWatermark(["topic", "msg_partition", "msg_offset"]) \
+        .groupBy("k", F.window("row_time", f"{size_s} seconds").alias("w")) \
+        .agg(F.sum(F.col("v").cast("bigint")).alias("s"))
+
+    def publish(batch: DataFrame) -> DataFrame:
+        return batch.select(
+            F.lit("readings-sums").alias("topic"), F.col("k").cast("string").cast("binary")
+            .alias("key"),
+            F.concat_ws(",", F.col("k").cast("string"),
+                        F.date_format("w.start", "yyyy-MM-dd HH:mm:ss"),
+                        F.col("s").cast("string")).cast("binary").alias("value"),
+            "k", F.col("w.start").alias("w_start"), "s")
+
+    return sinks.per_batch(sums, {"topic": publish}, {"topic": f"{work}/topic"},
+                           f"{work}/checkpoint")
+
+
+def readings_quarantine_stream(messages: DataFrame, work: str,
+                               horizon: str = "10 minutes") -> StreamingQuery:
+    """Malformed sensor-readings records with their offsets and raw bytes."""
+    recs = dedupe_records(messages.where(F.col("topic") == topics.READINGS_TOPIC), horizon)
+    return sinks.per_batch(topics.decode_readings(recs),
+                           {"quarantine": lambda b: topics.split_valid(b)[1]},
+                           {"quarantine": f"{work}/quarantine"}, f"{work}/checkpoint")

@@ -139,3 +139,23 @@ def test_named_table_on_a_stream(spark, data_root, scratch):
     batch = topics.ticker(read_table(spark, f"{data_root}/sf0.001", "topic_messages"))
     assert got.dropDuplicates(["msg_partition", "msg_offset"]).count() == batch.count()
     assert os.path.isdir(f"{scratch}/out")
+
+
+def test_tumbling_sum_as_a_stream(spark, scratch):
+    # The stated example: three readings, 5 s windows, 5 s watermark delay, one per batch.
+    values = [b'1,2,"2020-04-01 18:00:30"', b'1,3,"2020-04-01 18:00:31"',
+              b'1,9,"2020-04-01 18:10:31"', b"1,oops,bad"]
+    src = f"{scratch}/in"
+    for i, value in enumerate(values):
+        spark.createDataFrame(
+            [("sensor-readings", 0, i, None, bytearray(value), None)],
+            topics.MESSAGE_SCHEMA).withColumn("msg_ts", F.current_timestamp()) \
+            .write.parquet(f"{src}/b{i}")
+    stream = file_stream(spark, f"{src}/*", topics.MESSAGE_SCHEMA, 1)
+    work = f"{scratch}/work"
+    pipelines.run(pipelines.readings_window_sums(stream, work))
+    out = sinks.read_batches(spark, f"{work}/topic")
+    assert [r.value.decode() for r in out.collect()] == ["1,2020-04-01 18:00:30,5"]
+    pipelines.run(pipelines.readings_quarantine_stream(
+        file_stream(spark, f"{src}/*", topics.MESSAGE_SCHEMA, 1), f"{scratch}/q"))
+    assert sinks.read_batches(spark, f"{scratch}/q/quarantine").count() == 1
