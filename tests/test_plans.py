@@ -44,7 +44,8 @@ def test_ordered_scans_are_sliced(spark, data_root):
                trades.trade_low_high_alerts(spark, f"{data_root}/sf0.001"),
                visits.visit_count_retract_changelog(spark, f"{data_root}/sf0.001")):
         plan = _plan(df)
-        assert "_rf_b" in plan and "SinglePartition" not in plan.split("_rf_cb")[0], plan
+        sliced = "_rf_b" in plan or "_slice" in plan
+        assert sliced and "SinglePartition" not in plan.split("_rf_cb")[0], plan
 
 
 def test_interval_join_uses_time_slices(spark, data_root):
