@@ -117,11 +117,21 @@ def visit_location_interval_join(spark: SparkSession, data_dir: str,
                         F.col("ts").alias("visit_ts"), "loc_ts")
 
 
-# SQL job: the same time-bounded join written with BETWEEN and interval literals.
+# SQL job: the same time-bounded join written with BETWEEN and interval literals. The
+# 10-second slice joins the key so a busy user is matched slice by slice; each visit looks
+# at the (at most two) slices its interval touches, so no pair is found twice.
 VISIT_LOCATION_BETWEEN_QUERY = """
+WITH v AS (
+  SELECT visit_id, user_name, url, ts,
+         explode(sequence(floor((unix_micros(ts) - 5000000) / 10000000),
+                          floor((unix_micros(ts) + 5000000) / 10000000))) AS slice
+  FROM page_visits),
+l AS (
+  SELECT loc_id, user_name, location, ts, floor(unix_micros(ts) / 10000000) AS slice
+  FROM user_locations)
 SELECT v.visit_id, l.loc_id, v.user_name, v.url, l.location
-FROM page_visits v, user_locations l
-WHERE v.user_name = l.user_name
+FROM v, l
+WHERE v.user_name = l.user_name AND v.slice = l.slice
   AND l.ts BETWEEN v.ts - INTERVAL 5 SECOND AND v.ts + INTERVAL 5 SECOND
 """
 
