@@ -53,7 +53,8 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap: Column,
     merge. ``gap`` is an interval column, so each row may set its own gap.
 
     A row opens a session when its time is after every earlier span end of the key;
-    numbering sessions is a running sum of those openings.
+    numbering sessions is a running sum of those openings. ``bucket`` must be a slice of
+    ``ts`` (for example ``scan.time_bucket(ts, 300)``).
     """
     order = [ts, tiebreak]
     spans = df.withColumn("_end", F.col(ts) + gap)
