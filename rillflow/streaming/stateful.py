@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -72,7 +72,11 @@ TIMEOUT_SCHEMA = ("order_ref string, first_ts_ms long, events long, confirmed in
 
 
 class ActivationTimeout(StatefulProcessor):
-    """Per order: first event time, events seen, confirmation, and an event-time timer."""
+    """Per order: first event time, events seen, confirmation, and an event-time timer.
+
+    Works on rows (``transformWithState``): each key's handful of events needs no
+    per-key pandas frame.
+    """
 
     def __init__(self, within_ms: int = 2000):
         self.within_ms = within_ms
@@ -81,30 +85,29 @@ class ActivationTimeout(StatefulProcessor):
         self.handle = handle
         self.state = handle.getValueState("order", "first_ts long, events long, confirmed int")
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values("event_id")
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        batch = sorted(rows, key=lambda r: r.event_id)
         current = self.state.get()
         if current is None:
-            first = int(batch["ts_ms"].iloc[0])
+            first = batch[0].ts_ms
             events, confirmed = 0, 0
             self.handle.registerTimer(first + self.within_ms)
-            later = batch.iloc[1:]
+            later = batch[1:]
         else:
             first, events, confirmed = current
             later = batch
         events += len(batch)
-        if ((later["ts_ms"] - first) <= self.within_ms).any():
+        if any(r.ts_ms - first <= self.within_ms for r in later):
             confirmed = 1
         self.state.update((first, events, confirmed))
         return iter([])
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         (order_ref,) = key
         first, events, confirmed = self.state.get()
-        yield pd.DataFrame({"order_ref": [order_ref], "first_ts_ms": [first],
-                            "events": [events], "confirmed": [confirmed],
-                            "fired_at_ms": [expiredTimerInfo.getExpiryTimeInMs()]})
         self.state.clear()
+        yield Row(order_ref=order_ref, first_ts_ms=first, events=events, confirmed=confirmed,
+                  fired_at_ms=expiredTimerInfo.getExpiryTimeInMs())
 
     def close(self) -> None:
         pass
@@ -115,12 +118,13 @@ def keyed_process(events: DataFrame, key: str, processor: StatefulProcessor,
                   event_time: str | None = None, delay: str = "0 seconds") -> DataFrame:
     """Run user per-key logic with state and timers over a stream.
 
-    ``event_time`` names the timestamp column whose watermark drives event-time timers.
+    ``processor`` handles rows (``pyspark.sql.Row``) per key; ``event_time`` names the
+    timestamp column whose watermark drives event-time timers.
     """
     if event_time:
         events = events.withWatermark(event_time, delay)
-    return events.groupBy(key).transformWithStateInPandas(processor, output_schema, "Append",
-                                                          time_mode)
+    return events.groupBy(key).transformWithState(processor, output_schema, "Append",
+                                                  time_mode)
 
 
 def order_activation_stream(order_events: DataFrame, within_ms: int = 2000) -> DataFrame:
