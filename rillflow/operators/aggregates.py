@@ -41,10 +41,14 @@ def group_int_avg(df: DataFrame, keys: Sequence[str], value: str, out: str) -> D
 
 
 def approx_distinct(df: DataFrame, keys: Sequence[str], column: str, out: str,
-                    rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null values per group.
-
-    Sketches merge map-side, so the shuffle carries one sketch per group and partition
-    whatever the data size; ``rsd`` is the relative standard deviation.
+                    lg_k: int = 14) -> DataFrame:
+    """Estimated distinct non-null values per group from HyperLogLog sketches.
+
+    Sketches (Apache DataSketches HLL, ``2**lg_k`` buckets) merge map-side, so the
+    shuffle carries one compact sketch per group and task whatever the data size. Small
+    groups stay in the sketch's exact list mode, so their counts do not suffer bucket
+    collisions; large ones have a relative standard error of about ``1.04 / 2**(lg_k/2)``
+    (0.8 % at the default).
     """
-    return df.groupBy(*keys).agg(F.approx_count_distinct(column, rsd).alias(out))
+    return df.groupBy(*keys).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).alias(out))

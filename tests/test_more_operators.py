@@ -90,3 +90,22 @@ def test_trade_date_quarantine(spark, data_root):
     got = [r.ms for r in sample.select(parse_millis("date").alias("ms")).collect()]
     assert got[0] == 1772435109000 and got[1] == 1772471109000
     assert got[2:] == [None, None, None, None]
+
+
+def test_approx_distinct_within_five_percent(spark, data_root):
+    from rillflow.operators.aggregates import approx_distinct
+    for scale in ("sf0.01", "odd"):
+        data = f"{data_root}/{scale}"
+        got = {(r.lac, r.w_start): r.subscribers
+               for r in cells.approx_subscribers_per_lac_hour(spark, data).collect()}
+        exact = read_table(spark, data, "cell_reports").where("imsi IS NOT NULL") \
+            .withColumn("w_start", F.window("event_ts", "1 hour").start) \
+            .groupBy("lac", "w_start").agg(F.countDistinct("imsi").alias("n"))
+        ref = {(r.lac, r.w_start): r.n for r in exact.collect()}
+        assert got.keys() == ref.keys()
+        assert all(abs(got[k] - ref[k]) <= 0.05 * ref[k] for k in ref)
+    big = spark.range(300_000).select((F.col("id") % 3).alias("g"),
+                                      (F.col("id") % 150_001).alias("v"))
+    est = {r.g: r.n for r in approx_distinct(big, ["g"], "v", "n").collect()}
+    true = {r.g: r.n for r in big.groupBy("g").agg(F.countDistinct("v").alias("n")).collect()}
+    assert all(abs(est[g] - true[g]) <= 0.05 * true[g] for g in true)
