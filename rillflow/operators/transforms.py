@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillflow.functions.text import split_drop_trailing, split_keep_empty, trim_spaces
+from rillflow.session import ensure_checkpoint_dir
 
 
 def project(df: DataFrame, columns: Mapping[str, Column | str]) -> DataFrame:
@@ -98,6 +99,7 @@ def iterate(df: DataFrame, step: Callable[[DataFrame], DataFrame], repeat_if: Co
     Raises when rows still loop after ``max_rounds``. Use a closed form instead when the
     step has one (see ``countdown``).
     """
+    ensure_checkpoint_dir(df.sparkSession)
     emitted = []
     current = df
     for rnd in range(1, max_rounds + 1):

@@ -159,3 +159,18 @@ def test_tumbling_sum_as_a_stream(spark, scratch):
     pipelines.run(pipelines.readings_quarantine_stream(
         file_stream(spark, f"{src}/*", topics.MESSAGE_SCHEMA, 1), f"{scratch}/q"))
     assert sinks.read_batches(spark, f"{scratch}/q/quarantine").count() == 1
+
+
+def test_word_count_upserts_across_batches_and_restart(spark, data_root, scratch):
+    msgs, chunks = _stage_messages(spark, data_root, scratch, 3)
+    src, work = f"{scratch}/in", f"{scratch}/work"
+    chunks[0].write.parquet(f"{src}/part0")
+    pipelines.run(pipelines.word_count_upserts(
+        file_stream(spark, f"{src}/*", topics.MESSAGE_SCHEMA, 1), work))
+    chunks[1].write.parquet(f"{src}/part1")
+    chunks[2].write.parquet(f"{src}/part2")
+    pipelines.run(pipelines.word_count_upserts(
+        file_stream(spark, f"{src}/*", topics.MESSAGE_SCHEMA, 1), work))
+    table = sinks.read_upserts(spark, f"{work}/changes", ["word"], ["frequency", "n"])
+    expected = topic_jobs.word_counts(spark, f"{data_root}/sf0.001")
+    assert _rows(table, ["word", "frequency", "n"]) == _rows(expected, ["word", "frequency", "n"])
