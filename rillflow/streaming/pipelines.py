@@ -126,7 +126,8 @@ def visit_count_upserts(visits: DataFrame, work: str) -> StreamingQuery:
 
 def ranking_upserts(ranking: DataFrame, work: str) -> StreamingQuery:
     """Upsert ranking rows keyed by (category, rank_num), in batch order."""
-    return sinks.upsert_changes(ranking, f"{work}/changes", f"{work}/checkpoint")
+    return sinks.upsert_changes(ranking, f"{work}/changes", f"{work}/checkpoint",
+                                output_mode="append")
 
 
 def insert_select(spark: SparkSession, source: DataFrame, work: str, min_k: int = 5,

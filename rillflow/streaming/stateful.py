@@ -1,7 +1,7 @@
-"""Stateful stream processors (``transformWithStateInPandas``).
+"""Stateful stream processors (``transformWithState``).
 
-``CategoryAverageRanking`` keeps every shop's sum and count per category in map state and
-upserts the category's top-n ranking by integer average after each micro-batch, so a shop
+``ShopTotals`` and ``CategoryRanking`` keep every shop's sum and count per category and
+upsert the category's top-n ranking by integer average after each micro-batch, so a shop
 whose average falls out of the top n and later rises again is placed correctly.
 
 ``ActivationTimeout`` is per-key logic with value state and an event-time timer: the first
@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 RANKING_SCHEMA = "category string, rank_num int, shop_id int, avg_amount bigint"
+SHOP_TOTALS_SCHEMA = "category string, shop_id int, total long, cnt long"
 
 
 def _int_div(total: int, count: int) -> int:
@@ -26,8 +26,33 @@ def _int_div(total: int, count: int) -> int:
     return q if total >= 0 else -q
 
 
-class CategoryAverageRanking(StatefulProcessor):
-    """Per category: map shop -> (sum, count); emits ranks 1..n after each batch."""
+class ShopTotals(StatefulProcessor):
+    """Per (category, shop): running sum and count of non-null amounts; emits the shop's
+    new totals once per micro-batch in which they changed."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.acc = handle.getValueState("acc", "total long, cnt long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        category, shop_id = key
+        total, cnt = self.acc.get() or (0, 0)
+        seen = 0
+        for r in rows:
+            if r.amount is not None:
+                total += r.amount
+                cnt += 1
+                seen += 1
+        if seen:
+            self.acc.update((total, cnt))
+            yield Row(category=category, shop_id=shop_id, total=total, cnt=cnt)
+
+    def close(self) -> None:
+        pass
+
+
+class CategoryRanking(StatefulProcessor):
+    """Per category: map shop -> (sum, count) of every shop; after each micro-batch with
+    changes, emits ranks 1..n by integer average (ties by shop id)."""
 
     def __init__(self, n: int = 3):
         self.n = n
@@ -35,26 +60,14 @@ class CategoryAverageRanking(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.shops = handle.getMapState("shops", "shop_id int", "total long, cnt long")
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         (category,) = key
-        batch = pd.concat(list(rows), ignore_index=True)
-        batch = batch[batch["amount"].notna()]
-        if batch.empty:
-            return
-        sums = batch.groupby("shop_id")["amount"].agg(["sum", "count"])
-        for shop_id, rec in sums.iterrows():
-            old = self.shops.getValue((int(shop_id),))
-            total, cnt = (old if old is not None else (0, 0))
-            self.shops.updateValue((int(shop_id),),
-                                   (int(total + rec["sum"]), int(cnt + rec["count"])))
-        ranked = sorted(((-_int_div(t, c), s) for (s,), (t, c) in self.shops.iterator()
-                         if c > 0))[: self.n]
-        yield pd.DataFrame({
-            "category": [category] * len(ranked),
-            "rank_num": list(range(1, len(ranked) + 1)),
-            "shop_id": [s for _, s in ranked],
-            "avg_amount": [-a for a, _ in ranked],
-        })
+        for r in rows:
+            self.shops.updateValue((r.shop_id,), (r.total, r.cnt))
+        ranked = sorted((-_int_div(t, c), s) for (s,), (t, c) in self.shops.iterator()
+                        if c > 0)[: self.n]
+        for pos, (neg_avg, shop_id) in enumerate(ranked, start=1):
+            yield Row(category=category, rank_num=pos, shop_id=shop_id, avg_amount=-neg_avg)
 
     def close(self) -> None:
         pass
@@ -62,9 +75,16 @@ class CategoryAverageRanking(StatefulProcessor):
 
 def category_average_ranking(orders: DataFrame, n: int = 3) -> DataFrame:
     """Streaming top-n shops per category by integer average amount, as upserts keyed by
-    (category, rank_num)."""
-    return orders.select("category", "shop_id", "amount").groupBy("category") \
-        .transformWithStateInPandas(CategoryAverageRanking(n), RANKING_SCHEMA, "Update", "None")
+    (category, rank_num).
+
+    Two stateful stages: rows are first reduced per (category, shop), so a busy category's
+    rows are spread over its shops' tasks and only changed shop totals reach the
+    per-category ranking stage.
+    """
+    totals = orders.select("category", "shop_id", "amount").groupBy("category", "shop_id") \
+        .transformWithState(ShopTotals(), SHOP_TOTALS_SCHEMA, "Append", "None")
+    return totals.groupBy("category").transformWithState(CategoryRanking(n), RANKING_SCHEMA,
+                                                         "Append", "None")
 
 
 TIMEOUT_SCHEMA = ("order_ref string, first_ts_ms long, events long, confirmed int, "
