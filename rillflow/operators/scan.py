@@ -159,3 +159,26 @@ def first_row(order: Sequence[Column | str], *payload: Column | str,
     """Aggregate picking the payload of the first row in ``order`` (where ``when`` holds)."""
     value = _row_struct(order, payload)
     return ("min", value if when is None else F.when(when, value))
+
+
+def sized_slices(df: DataFrame, column: str, target_rows: int = 1_000_000,
+                 kind: str = "time") -> Column:
+    """A slice column for ``column`` whose width puts about ``target_rows`` rows in a slice.
+
+    One small statistics job reads the approximate 1st and 99th percentiles and the count
+    of the column (so a few far outliers do not stretch the slices) and picks the width,
+    rounded up to a power of two. The width is then a constant of the plan, so every
+    branch of a scan cuts the same slices. A key's rows in one slice are at most the
+    slice's rows, so this bounds the work per task as the data grows. ``kind`` is
+    ``"time"`` for timestamps (width in microseconds) or ``"int"`` for integer columns.
+    """
+    value = F.unix_micros(F.col(column)) if kind == "time" else F.col(column).cast("long")
+    stats = df.select(F.percentile_approx(value, [0.01, 0.99], 10_000).alias("q"),
+                      F.count(value).alias("n")).first()
+    width = 1
+    if stats is not None and stats["n"] and stats["q"] is not None:
+        lo, hi = stats["q"]
+        span = max(int(hi) - int(lo), 1)
+        width = max(1, -(-span * target_rows // max(int(stats["n"] * 0.98), 1)))
+    width = 1 << (width - 1).bit_length()
+    return F.floor(value / F.lit(width))

@@ -1,8 +1,9 @@
 """Jobs over subscriber location reports (``cell_reports``).
 
 Arrival order is ``(ingest_ts, report_id)``; event order within a subscriber is
-``(event_ts, report_id)``. Every ordered job scans in time slices (``SLICE_S``) so the
-probe SIM, which sends a large share of all reports, is spread over many tasks.
+``(event_ts, report_id)``. Every ordered job scans in time slices sized from the data
+(about ``SLICE_ROWS`` reports each) so the probe SIM, which sends a large share of all
+reports, is spread over many tasks whatever the data size.
 """
 
 from __future__ import annotations
@@ -12,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.operators import aggregates, dwell, lateness, windows
-from rillflow.operators.scan import time_bucket
+from rillflow.operators.scan import sized_slices
 from rillflow.operators.transforms import key_by
 from rillflow.operators.udf import aggregate_with_accumulator
 from rillflow.sources.tables import read_table
 
 TABLE = "cell_reports"
-# Width of the time slices that ordered scans work in.
-SLICE_S = 300
+# Reports per time slice of an ordered scan (on average).
+SLICE_ROWS = 1_000_000
 ARRIVAL = ["ingest_ts", "report_id"]
 
 
@@ -29,17 +30,21 @@ def _reports(spark: SparkSession, data_dir: str, *columns: str,
     return df.where(F.col("imsi").isNotNull()) if with_imsi else df
 
 
-def _event_slices():
-    return time_bucket("event_ts", SLICE_S)
+def _event_slices(df):
+    return sized_slices(df, "event_ts", SLICE_ROWS)
 
 
-def _arrival_slices():
-    return time_bucket("ingest_ts", SLICE_S)
+def _arrival_slices(df):
+    return sized_slices(df, "ingest_ts", SLICE_ROWS)
+
+
+def _per_area_slices(spark, data_dir):
+    return _event_slices(_reports(spark, data_dir, "imsi", "event_ts"))
 
 
 def _marked(spark, data_dir):
     df = _reports(spark, data_dir, "report_id", "imsi", "lac", "event_ts")
-    return dwell.mark_visits(df, "imsi", "lac", "event_ts", "report_id", _event_slices())
+    return dwell.mark_visits(df, "imsi", "lac", "event_ts", "report_id", _event_slices(df))
 
 
 def dwell_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,14 +55,14 @@ def dwell_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def dwell_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report, the subscriber's time in this area over all its visits so far."""
     res = dwell.per_area(_marked(spark, data_dir), "imsi", "lac", "event_ts", "report_id",
-                         _event_slices(), total=True)
+                         _per_area_slices(spark, data_dir), total=True)
     return res.select("report_id", "imsi", "lac", "total_ms")
 
 
 def visit_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report, the current dwell time and which visit to this area this is."""
     res = dwell.per_area(_marked(spark, data_dir), "imsi", "lac", "event_ts", "report_id",
-                         _event_slices(), visit_no=True)
+                         _per_area_slices(spark, data_dir), visit_no=True)
     return res.select("report_id", "imsi", "lac", "dwell_ms", "visit_no")
 
 
@@ -70,7 +75,7 @@ def area_switches(spark: SparkSession, data_dir: str) -> DataFrame:
 def dwell_compounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report, the running sum of current dwell times per subscriber and area."""
     res = dwell.per_area(_marked(spark, data_dir), "imsi", "lac", "event_ts", "report_id",
-                         _event_slices(), compounded=True)
+                         _per_area_slices(spark, data_dir), compounded=True)
     return res.select("report_id", "imsi", "lac", "compounded_ms")
 
 
@@ -91,7 +96,7 @@ def approx_subscribers_per_lac_hour(spark: SparkSession, data_dir: str) -> DataF
 def report_watermark(spark: SparkSession, data_dir: str, delay_s: float = 5) -> DataFrame:
     """Per report, the event-time watermark after it arrives (all subscribers)."""
     df = read_table(spark, data_dir, TABLE, ["report_id", "event_ts", "ingest_ts"])
-    res = lateness.watermark(df, "event_ts", ARRIVAL, delay_s, bucket=_arrival_slices())
+    res = lateness.watermark(df, "event_ts", ARRIVAL, delay_s, bucket=_arrival_slices(df))
     return res.select("report_id", "wm")
 
 
@@ -102,7 +107,7 @@ def late_report_labels(spark: SparkSession, data_dir: str, size_s: float = 60,
     df = _reports(spark, data_dir, "report_id", "imsi", "lac", "event_ts", "ingest_ts",
                   with_imsi=with_imsi)
     return lateness.lateness_labels(df, "event_ts", ARRIVAL, size_s, delay_s, lateness_s,
-                                    tick_us=1, bucket=_arrival_slices())
+                                    tick_us=1, bucket=_arrival_slices(df))
 
 
 def lac_minute_count_drop_late(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +141,7 @@ def imsi_every_third_report(spark: SparkSession, data_dir: str, n: int = 3) -> D
     """Per subscriber, a firing on every n-th report covering its whole history."""
     df = _reports(spark, data_dir, "report_id", "imsi", "signal_dbm", "ingest_ts")
     fired = windows.count_trigger(df, ["imsi"], ARRIVAL, n, "signal_dbm", "report_id",
-                                  _arrival_slices())
+                                  _arrival_slices(df))
     return fired.select("imsi", "fire_no", "rows_so_far",
                         F.col("value_sum").alias("dbm_sum"), "last_report_id")
 
@@ -146,7 +151,7 @@ def imsi_pairwise_signal_avg(spark: SparkSession, data_dir: str, n: int = 2) ->
     df = _reports(spark, data_dir, "report_id", "imsi", "signal_dbm", "ingest_ts") \
         .where(F.col("signal_dbm").isNotNull())
     res = windows.count_window_avg(df, ["imsi"], ARRIVAL, n, "signal_dbm", "report_id",
-                                   _arrival_slices())
+                                   _arrival_slices(df))
     return res.select("imsi", "group_no", F.col("avg_value").alias("avg_dbm"),
                       "last_report_id")
 
@@ -160,7 +165,7 @@ def imsi_sessions_fixed_gap(spark: SparkSession, data_dir: str, gap_s: int = 5)
     """Per subscriber, event-time sessions with a fixed gap."""
     df = _reports(spark, data_dir, "report_id", "imsi", "event_ts")
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(gap_s))
-    return windows.sessions(df, ["imsi"], "event_ts", gap, "report_id", _event_slices()) \
+    return windows.sessions(df, ["imsi"], "event_ts", gap, "report_id", _event_slices(df)) \
         .select("imsi", "s_start", "s_end", "n")
 
 
@@ -171,7 +176,7 @@ def imsi_sessions_dynamic_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     for radio, gap_s in RADIO_GAP_S.items():
         seconds = F.when(F.col("radio") == radio, F.lit(gap_s)).otherwise(seconds)
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
-    return windows.sessions(df, ["imsi"], "event_ts", gap, "report_id", _event_slices()) \
+    return windows.sessions(df, ["imsi"], "event_ts", gap, "report_id", _event_slices(df)) \
         .select("imsi", "s_start", "s_end", "n")
 
 

@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.time import format_millis
 from rillflow.operators import timers
-from rillflow.operators.scan import id_bucket, millis_bucket
+from rillflow.operators.scan import sized_slices
 from rillflow.sources.tables import read_table
 
-# Consecutive event ids per slice of an ordered scan.
-EVENT_SLICE = 50_000
-# Milliseconds of event time per slice of an ordered scan.
-TIME_SLICE_MS = 300_000
+# Events per slice of an ordered scan (on average).
+SLICE_ROWS = 1_000_000
 
 
 def _events(spark, data_dir, *columns):
@@ -28,7 +26,7 @@ def order_activation_timeout(spark: SparkSession, data_dir: str,
     """Per order, its first event time and whether another event confirmed it in time."""
     df = _events(spark, data_dir, "event_id", "order_ref", "ts_ms")
     res = timers.confirmation_timeout(df, "order_ref", "ts_ms", "event_id", within_ms,
-                                      id_bucket("event_id", EVENT_SLICE))
+                                      sized_slices(df, "event_id", SLICE_ROWS, "int"))
     return res.select("order_ref", F.col("first_ts").alias("first_ts_ms"),
                       F.col("confirmed").cast("int"))
 
@@ -37,7 +35,7 @@ def scheduled_reminder_emit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event passed through, plus the order's latest event at each due time."""
     df = _events(spark, data_dir, "event_id", "order_ref", "kind", "ts_ms", "due_ms")
     res = timers.scheduled_emit(df, "order_ref", "ts_ms", "due_ms", "event_id", ["kind"],
-                                millis_bucket("ts_ms", TIME_SLICE_MS))
+                                sized_slices(df, "ts_ms", SLICE_ROWS, "int"))
     return res.select("event_id", "order_ref", "kind", "ts_ms", "kind_out", "fire_ms")
 
 

@@ -1,7 +1,8 @@
 """Jobs over marketplace purchases (``shop_orders``).
 
-Arrival order is ``order_no``. Running jobs per buyer scan in slices of ``ORDER_SLICE``
-consecutive order numbers, so the busy test account is spread over many tasks.
+Arrival order is ``order_no``. Running jobs per buyer scan in slices of consecutive order
+numbers sized from the data (about ``SLICE_ROWS`` orders each), so the busy test account is
+spread over many tasks whatever the data size.
 """
 
 from __future__ import annotations
@@ -11,27 +12,27 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.numeric import java_mod, truncating_div
 from rillflow.operators import aggregates, ranking, rolling, windows
-from rillflow.operators.scan import id_bucket, running
+from rillflow.operators.scan import running, sized_slices
 from rillflow.operators.transforms import countdown, side_output, union_all
 from rillflow.sources.tables import read_table
 
 TABLE = "shop_orders"
-# Consecutive order numbers per slice of an ordered scan.
-ORDER_SLICE = 50_000
+# Orders per slice of an ordered scan (on average).
+SLICE_ROWS = 1_000_000
 
 
 def _orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, data_dir, TABLE, list(columns) if columns else None)
 
 
-def _slices():
-    return id_bucket("order_no", ORDER_SLICE)
+def _slices(df):
+    return sized_slices(df, "order_no", SLICE_ROWS, kind="int")
 
 
 def buyer_rolling_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running total of amount per buyer, one row per order."""
     df = _orders(spark, data_dir, "order_no", "user_id", "product", "amount")
-    res = rolling.rolling_sum(df, ["user_id"], "amount", ["order_no"], "run_sum", _slices())
+    res = rolling.rolling_sum(df, ["user_id"], "amount", ["order_no"], "run_sum", _slices(df))
     return res.select("order_no", "user_id", "product", "run_sum")
 
 
@@ -39,7 +40,7 @@ def buyer_rolling_min(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running minimum amount per buyer with the product of the buyer's first order."""
     df = _orders(spark, data_dir, "order_no", "user_id", "product", "amount")
     res = rolling.rolling_min(df, ["user_id"], "amount", ["order_no"], "run_min",
-                              ["product"], _slices())
+                              ["product"], _slices(df))
     return res.select("order_no", "user_id", "first_product", "run_min")
 
 
@@ -47,7 +48,7 @@ def buyer_rolling_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running maximum amount per buyer with the product of the buyer's first order."""
     df = _orders(spark, data_dir, "order_no", "user_id", "product", "amount")
     res = rolling.rolling_max(df, ["user_id"], "amount", ["order_no"], "run_max",
-                              ["product"], _slices())
+                              ["product"], _slices(df))
     return res.select("order_no", "user_id", "first_product", "run_max")
 
 
@@ -55,7 +56,7 @@ def buyer_rolling_min_by(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order, the buyer's earlier-or-current order with the smallest amount."""
     df = _orders(spark, data_dir, "order_no", "user_id", "product", "amount")
     res = rolling.rolling_min_by(df, ["user_id"], "amount", ["order_no"],
-                                 ["order_no", "product", "amount"], "picked", _slices())
+                                 ["order_no", "product", "amount"], "picked", _slices(df))
     return res.select("order_no", "user_id",
                       F.col("picked.order_no").alias("picked_order_no"),
                       F.col("picked.product").alias("picked_product"),
@@ -71,7 +72,7 @@ def buyer_rolling_max_by(spark: SparkSession, data_dir: str) -> DataFrame:
             amount.alias("_v"), (-F.col("order_no")).alias("_tie")))),
         "_last": ("max", F.when(amount.isNotNull(), F.struct(
             amount.alias("_v"), F.col("order_no").alias("_tie")))),
-    }, _slices())
+    }, _slices(df))
     return res.select("order_no", "user_id", F.col("_first._v").alias("max_amount"),
                       (-F.col("_first._tie")).alias("first_pick"),
                       F.col("_last._tie").alias("last_pick"))
@@ -80,7 +81,7 @@ def buyer_rolling_max_by(spark: SparkSession, data_dir: str) -> DataFrame:
 def buyer_rolling_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running mean amount per buyer as a double, one row per order."""
     df = _orders(spark, data_dir, "order_no", "user_id", "amount")
-    res = rolling.rolling_avg(df, ["user_id"], "amount", ["order_no"], "run_avg", _slices())
+    res = rolling.rolling_avg(df, ["user_id"], "amount", ["order_no"], "run_avg", _slices(df))
     return res.select("order_no", "user_id", "run_avg")
 
 
@@ -94,7 +95,7 @@ def category_rolling_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     res = running(df, ["category"], ["order_no"], {
         "first_order_no": ("min", F.col("order_no")),
         "value": ("sum", F.col("amount").cast("bigint")),
-    }, _slices())
+    }, _slices(df))
     return res.select("order_no", "category", "first_order_no", "value")
 
 
@@ -240,7 +241,8 @@ SELECT order_no, user_id, product,
        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS run_sum
 FROM shop_orders"""
 
-_RUN = "OVER (PARTITION BY user_id ORDER BY order_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+_RUN = ("OVER (PARTITION BY user_id ORDER BY order_no "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)")
 
 BUYER_ROLLING_MIN_SQL = f"""
 SELECT order_no, user_id, first_value(product) {_RUN} AS first_product,

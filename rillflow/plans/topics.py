@@ -2,7 +2,7 @@
 watermarks, filters, word counts and message encoding.
 
 Arrival order of a topic is ``(msg_ts, msg_partition, msg_offset)``. Watermark replays
-scan in slices of producer time (``TIME_SLICE_S``).
+scan in slices of producer time sized from the data (``SLICE_ROWS``).
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.text import split_keep_empty, trim_spaces
 from rillflow.operators import aggregates, lateness, windows
-from rillflow.operators.scan import time_bucket
+from rillflow.operators.scan import sized_slices
 from rillflow.sources import topics
 from rillflow.sources.tables import read_table
 
-TIME_SLICE_S = 300
+# Records per slice of producer time in watermark replays (on average).
+SLICE_ROWS = 1_000_000
 ARRIVAL = ["msg_ts", "msg_partition", "msg_offset"]
 SECOND_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -27,8 +28,9 @@ def _messages(spark, data_dir):
 
 def _labelled_readings(spark, data_dir, size_s, delay_s, lateness_s=0.0):
     rows = topics.readings(_messages(spark, data_dir))
+    slices = sized_slices(rows, "msg_ts", SLICE_ROWS)
     return lateness.lateness_labels(rows, "row_time", ARRIVAL, size_s, delay_s, lateness_s,
-                                    tick_us=1000, bucket=time_bucket("msg_ts", TIME_SLICE_S))
+                                    tick_us=1000, bucket=slices)
 
 
 def readings_window_sums(labelled: DataFrame) -> DataFrame:

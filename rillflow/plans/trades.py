@@ -13,14 +13,12 @@ from pyspark.sql import functions as F
 from rillflow.functions.time import LOOSE_DATE_FORMAT, LOOSE_DATE_SHAPE, parse_local, \
     parse_millis
 from rillflow.operators import patterns
-from rillflow.operators.scan import id_bucket, time_bucket
+from rillflow.operators.scan import sized_slices
 from rillflow.sources import topics
 from rillflow.sources.tables import read_table
 
-# Consecutive sequence numbers per slice of an ordered scan.
-SEQ_SLICE = 50_000
-# Seconds of event time per slice of an ordered scan.
-TIME_SLICE_S = 300
+# Events per slice of an ordered scan (on average).
+SLICE_ROWS = 1_000_000
 LOW_VOLUME = 10
 HIGH_VOLUME = 100
 
@@ -42,7 +40,7 @@ def trade_low_high_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unkeyed: a low event immediately followed, in arrival order, by a high one."""
     df = _trades(spark, data_dir)
     m = patterns.next_match(df, [], ["seq_no"], _low(), _high(), ["seq_no", "id", "volume"],
-                            bucket=id_bucket("seq_no", SEQ_SLICE))
+                            bucket=sized_slices(df, "seq_no", SLICE_ROWS, "int"))
     return m.select(F.col("seq_no").alias("start_seq"), F.col("nxt.seq_no").alias("end_seq"),
                     F.col("id").alias("start_id"), F.col("nxt.id").alias("end_id"),
                     F.col("volume").alias("start_volume"),
@@ -60,7 +58,7 @@ def trade_low_high_within_10s(spark: SparkSession, data_dir: str,
         < F.lit(int(within_s * 1_000_000))
     m = patterns.next_match(df, [], ["event_time", "seq_no"], _low(), _high(),
                             ["seq_no", "event_time"], within=bound,
-                            bucket=time_bucket("event_time", TIME_SLICE_S))
+                            bucket=sized_slices(df, "event_time", SLICE_ROWS))
     return m.select(F.col("seq_no").alias("start_seq"), F.col("nxt.seq_no").alias("end_seq"),
                     F.col("event_time").alias("start_time"),
                     F.col("nxt.event_time").alias("end_time"))
@@ -70,7 +68,7 @@ def trade_low_then_high_per_account(spark: SparkSession, data_dir: str) -> DataF
     """Per account, each low event with the first later high event."""
     df = _trades(spark, data_dir)
     m = patterns.followed_by(df, ["id"], ["seq_no"], _low(), _high(), ["seq_no", "volume"],
-                             bucket=id_bucket("seq_no", SEQ_SLICE))
+                             bucket=sized_slices(df, "seq_no", SLICE_ROWS, "int"))
     return m.select("id", F.col("seq_no").alias("low_seq"), F.col("nxt.seq_no").alias("high_seq"),
                     F.col("volume").alias("low_volume"),
                     F.col("nxt.volume").alias("high_volume"))
@@ -99,7 +97,7 @@ def trade_date_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def _dip_spikes(df: DataFrame, order: list[str], then_payload: dict) -> DataFrame:
     price = F.col("price")
     return patterns.one_or_more(df, ["symbol"], order, price < 10, price > 100, ["price"],
-                                then_payload, bucket=time_bucket("rowtime", TIME_SLICE_S))
+                                then_payload, bucket=sized_slices(df, "rowtime", SLICE_ROWS))
 
 
 def tick_dip_spike_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Jobs over web visits (``page_visits``), user locations and user profiles.
 
 Arrival order of visits is ``visit_id``; per-user running jobs scan in slices of
-``VISIT_SLICE`` consecutive ids, so the crawler user is spread over many tasks.
+consecutive ids sized from the data (about ``SLICE_ROWS`` visits each), so the crawler user
+is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -15,13 +16,13 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.text import before_first, code_points, split_keep_empty, trim_spaces
 from rillflow.operators import changelog, joins, ranking
-from rillflow.operators.scan import id_bucket
+from rillflow.operators.scan import sized_slices
 from rillflow.operators.transforms import connect, lateral_split, union_all
 from rillflow.operators.udf import map_with_setup, register_split_tokens
 from rillflow.sources.tables import read_table
 
-# Consecutive visit ids per slice of an ordered scan.
-VISIT_SLICE = 50_000
+# Visits per slice of an ordered scan (on average).
+SLICE_ROWS = 1_000_000
 
 
 def _visits(spark, data_dir, *columns):
@@ -32,20 +33,20 @@ def _locations(spark, data_dir, *columns):
     return read_table(spark, data_dir, "user_locations", list(columns) if columns else None)
 
 
-def _slices():
-    return id_bucket("visit_id", VISIT_SLICE)
+def _slices(df):
+    return sized_slices(df, "visit_id", SLICE_ROWS, kind="int")
 
 
 def visit_count_retract_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, the running count of visit URLs as adds and retractions."""
     df = _visits(spark, data_dir, "visit_id", "user_name", "url")
-    return changelog.retract_changelog(df, ["user_name"], "visit_id", "url", _slices())
+    return changelog.retract_changelog(df, ["user_name"], "visit_id", "url", _slices(df))
 
 
 def visit_count_upsert_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per visit, a keyed upsert of the user's running count of visit URLs."""
     df = _visits(spark, data_dir, "visit_id", "user_name", "url")
-    res = changelog.upsert_changelog(df, ["user_name"], "visit_id", "url", _slices())
+    res = changelog.upsert_changelog(df, ["user_name"], "visit_id", "url", _slices(df))
     return res.select(F.col("visit_id").alias("seq"), "user_name", "cnt")
 
 

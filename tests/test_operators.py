@@ -102,8 +102,9 @@ def test_unkeyed_window_drops_closed_windows(spark):
 
 def test_sessions_and_count_windows(spark):
     times = [0, 1, 4, 5, 11, 15]
-    df = spark.createDataFrame([("k", v + 1, 1582336800000 + t * 1000) for v, t in enumerate(times)],
-                               "key string, v int, ts_ms long").transform(_ts)
+    df = spark.createDataFrame(
+        [("k", v + 1, 1582336800000 + t * 1000) for v, t in enumerate(times)],
+        "key string, v int, ts_ms long").transform(_ts)
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(5))
     fixed = windows.sessions(df, ["key"], "ts", gap, "v", id_bucket("v", 2))
     got = sorted((r.n, (r.s_end - r.s_start).total_seconds()) for r in fixed.collect())
@@ -202,9 +203,9 @@ def test_shop_rankings(spark):
 
 def test_dwell_fixture(spark):
     reports = [("A", 0), ("A", 2), ("A", 5), ("B", 6), ("B", 10), ("A", 11), ("A", 14)]
-    df = spark.createDataFrame([(i, "k", a, 1_000_000 + s * 1000) for i, (a, s) in
-                                enumerate(reports)], "id long, key string, area string, ts_ms long") \
-        .transform(_ts)
+    df = spark.createDataFrame(
+        [(i, "k", a, 1_000_000 + s * 1000) for i, (a, s) in enumerate(reports)],
+        "id long, key string, area string, ts_ms long").transform(_ts)
     marked = mark_visits(df, "key", "area", "ts", "id", id_bucket("id", 2))
     res = per_area(marked, "key", "area", "ts", "id", id_bucket("id", 3), visit_no=True,
                    total=True, compounded=True)
