@@ -162,7 +162,7 @@ def first_row(order: Sequence[Column | str], *payload: Column | str,
 
 
 def sized_slices(df: DataFrame, column: str, target_rows: int = 1_000_000,
-                 kind: str = "time") -> Column:
+                 kind: str = "time") -> Column | None:
     """A slice column for ``column`` whose width puts about ``target_rows`` rows in a slice.
 
     One small statistics job reads the approximate 1st and 99th percentiles and the count
@@ -171,12 +171,15 @@ def sized_slices(df: DataFrame, column: str, target_rows: int = 1_000_000,
     branch of a scan cuts the same slices. A key's rows in one slice are at most the
     slice's rows, so this bounds the work per task as the data grows. ``kind`` is
     ``"time"`` for timestamps (width in microseconds) or ``"int"`` for integer columns.
+    Returns ``None`` (no slicing: one window per key) when all rows fit in one slice.
     """
     value = F.unix_micros(F.col(column)) if kind == "time" else F.col(column).cast("long")
     stats = df.select(F.percentile_approx(value, [0.01, 0.99], 10_000).alias("q"),
                       F.count(value).alias("n")).first()
+    if stats is None or not stats["n"] or stats["n"] <= target_rows:
+        return None
     width = 1
-    if stats is not None and stats["n"] and stats["q"] is not None:
+    if stats["q"] is not None:
         lo, hi = stats["q"]
         span = max(int(hi) - int(lo), 1)
         width = max(1, -(-span * target_rows // max(int(stats["n"] * 0.98), 1)))

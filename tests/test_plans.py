@@ -39,7 +39,9 @@ def test_top_n_limits_rows_before_the_shuffle(spark, data_root):
     assert plan.count("WindowGroupLimit") >= 2, plan
 
 
-def test_ordered_scans_are_sliced(spark, data_root):
+def test_ordered_scans_are_sliced(spark, data_root, monkeypatch):
+    for module in (cells, trades, visits):
+        monkeypatch.setattr(module, "SLICE_ROWS", 200)
     for df in (cells.dwell_current(spark, f"{data_root}/sf0.001"),
                trades.trade_low_high_alerts(spark, f"{data_root}/sf0.001"),
                visits.visit_count_retract_changelog(spark, f"{data_root}/sf0.001")):
@@ -48,6 +50,11 @@ def test_ordered_scans_are_sliced(spark, data_root):
         assert sliced and "SinglePartition" not in plan.split("_rf_cb")[0], plan
 
 
+def test_small_inputs_use_one_window(spark, data_root):
+    plan = _plan(cells.dwell_current(spark, f"{data_root}/sf0.001"))
+    assert plan.count("Exchange") == 1, plan
+
+
 def test_interval_join_uses_time_slices(spark, data_root):
     plan = _plan(visits.visit_location_interval_join(spark, f"{data_root}/sf0.001"))
     assert "_slice" in plan and "CartesianProduct" not in plan
