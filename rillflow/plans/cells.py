@@ -16,6 +16,7 @@ from rillflow.operators import aggregates, dwell, lateness, windows
 from rillflow.operators.scan import sized_slices
 from rillflow.operators.transforms import key_by
 from rillflow.operators.udf import aggregate_with_accumulator
+from rillflow.session import materialize
 from rillflow.sources.tables import read_table
 
 TABLE = "cell_reports"
@@ -42,9 +43,15 @@ def _per_area_slices(spark, data_dir):
     return _event_slices(_reports(spark, data_dir, "imsi", "event_ts"))
 
 
-def _marked(spark, data_dir):
+def _marked(spark, data_dir, reused: bool = False):
     df = _reports(spark, data_dir, "report_id", "imsi", "lac", "event_ts")
-    return dwell.mark_visits(df, "imsi", "lac", "event_ts", "report_id", _event_slices(df))
+    slices = _event_slices(df)
+    marked = dwell.mark_visits(df, "imsi", "lac", "event_ts", "report_id", slices)
+    if reused and slices is not None:
+        # Large input: the next scan reads the marked reports twice (in-slice window and
+        # slice totals), so write them once rather than recompute two chained scans.
+        return materialize(marked, "marked-reports")
+    return marked
 
 
 def dwell_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,15 +61,15 @@ def dwell_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dwell_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report, the subscriber's time in this area over all its visits so far."""
-    res = dwell.per_area(_marked(spark, data_dir), "imsi", "lac", "event_ts", "report_id",
-                         _per_area_slices(spark, data_dir), total=True)
+    res = dwell.per_area(_marked(spark, data_dir, True), "imsi", "lac", "event_ts",
+                         "report_id", _per_area_slices(spark, data_dir), total=True)
     return res.select("report_id", "imsi", "lac", "total_ms")
 
 
 def visit_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report, the current dwell time and which visit to this area this is."""
-    res = dwell.per_area(_marked(spark, data_dir), "imsi", "lac", "event_ts", "report_id",
-                         _per_area_slices(spark, data_dir), visit_no=True)
+    res = dwell.per_area(_marked(spark, data_dir, True), "imsi", "lac", "event_ts",
+                         "report_id", _per_area_slices(spark, data_dir), visit_no=True)
     return res.select("report_id", "imsi", "lac", "dwell_ms", "visit_no")
 
 
@@ -74,14 +81,14 @@ def area_switches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dwell_compounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report, the running sum of current dwell times per subscriber and area."""
-    res = dwell.per_area(_marked(spark, data_dir), "imsi", "lac", "event_ts", "report_id",
-                         _per_area_slices(spark, data_dir), compounded=True)
+    res = dwell.per_area(_marked(spark, data_dir, True), "imsi", "lac", "event_ts",
+                         "report_id", _per_area_slices(spark, data_dir), compounded=True)
     return res.select("report_id", "imsi", "lac", "compounded_ms")
 
 
 def subscriber_area_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per subscriber visit to an area with bounds, report count and length."""
-    visits = dwell.visit_table(_marked(spark, data_dir), "imsi", "lac", "event_ts")
+    visits = dwell.visit_table(_marked(spark, data_dir, True), "imsi", "lac", "event_ts")
     return visits.select("imsi", "visit_start", "visit_end", "lac", "visit_no",
                          "n_reports", "dwell_ms")
 

@@ -71,3 +71,12 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Select the RocksDB state store for streams started from now on in this session."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
+def materialize(df, name: str):
+    """Write ``df`` once to a fresh folder under the shared checkpoint root and read it
+    back. Later stages that use the rows more than once read the files instead of
+    recomputing the plan, and a lost executor costs re-reading files, not the lineage."""
+    path = job_dir(df.sparkSession, f"stage-{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
