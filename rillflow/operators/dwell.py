@@ -39,7 +39,7 @@ def mark_visits(df: DataFrame, key: str, area: str, ts: str, tiebreak: str,
     marked = running(prev, [key], order, {
         "_start": last_row(order, F.col(ts).alias("t"), when=F.col("is_new")),
         "visit_idx": ("sum", F.col("is_new").cast("bigint")),
-    }, slices)
+    }, slices, reuse_input=slices is not None)
     marked = marked.withColumn("visit_start", F.col("_start.t")).drop("_start")
     if slices:
         marked = marked.drop(slices)
@@ -64,7 +64,8 @@ def per_area(marked: DataFrame, key: str, area: str, ts: str, tiebreak: str,
         aggs["_total_us"] = ("sum", step)
     if compounded:
         aggs["compounded_ms"] = ("sum", F.col("dwell_ms"))
-    res = running(marked, [key, area], [ts, tiebreak], aggs, bucket)
+    res = running(marked, [key, area], [ts, tiebreak], aggs, bucket,
+                  reuse_input=bucket is not None)
     if total:
         res = res.withColumn("total_ms", F.floor(F.col("_total_us") / 1000).cast("bigint")) \
             .drop("_total_us")

@@ -27,6 +27,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillflow.session import materialize
+
 _LOCAL = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
 _CARRY = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
 
@@ -56,7 +58,8 @@ def _frame(inclusive: bool) -> tuple[int, int]:
 
 def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
             aggs: Mapping[str, Agg], bucket: Column | str | None = None,
-            inclusive: bool = True, backward: bool = False) -> DataFrame:
+            inclusive: bool = True, backward: bool = False,
+            reuse_input: bool = False) -> DataFrame:
     """Add one column per ``aggs`` entry: ``name -> (op, expression)``.
 
     Each new column holds ``op(expression)`` over the key's rows up to and including the
@@ -68,6 +71,10 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     per key, which is right only when no key is large. A bucket given as the name of an
     existing column is kept, so chained scans over the same keys share one partitioning
     and shuffle only once.
+
+    A sliced scan reads its input twice (in-slice window and slice totals). With
+    ``reuse_input`` (for inputs that are themselves expensive, such as an earlier scan),
+    a sliced scan first writes its input once to the shared checkpoint folder.
     """
     keys = list(keys)
     order_cols = [_col(c) for c in order]
@@ -86,6 +93,8 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                                for name, (op, expr) in aggs.items()})
 
     names = list(aggs)
+    if reuse_input:
+        df = materialize(df, "scan-input")
     if isinstance(bucket, str):
         b, data = bucket, df
     else:

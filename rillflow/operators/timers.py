@@ -25,7 +25,8 @@ def confirmation_timeout(df: DataFrame, key: str, ts: str, order: str, within: i
     """
     wm = running(df, [], [order], {"_wm_before": ("max", F.col(ts))}, order_bucket,
                  inclusive=False)
-    firsts = running(wm, [key], [order], {"_first": first_row([order], ts)}, order_bucket)
+    firsts = running(wm, [key], [order], {"_first": first_row([order], ts)}, order_bucket,
+                     reuse_input=order_bucket is not None)
     first_ts = F.col("_first")[ts]
     confirms = ((F.col(order) != F.col("_first._o0"))
                 & (F.col("_wm_before") < first_ts + F.lit(within))

@@ -62,7 +62,8 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap: Column,
                      inclusive=False)
     marked = marked.withColumn(
         "_open", (F.col("_reach").isNull() | (F.col(ts) > F.col("_reach"))).cast("bigint"))
-    numbered = running(marked, keys, order, {"_sid": ("sum", F.col("_open"))}, bucket)
+    numbered = running(marked, keys, order, {"_sid": ("sum", F.col("_open"))}, bucket,
+                       reuse_input=bucket is not None)
     return numbered.groupBy(*keys, "_sid").agg(
         F.min(ts).alias(start), F.max("_end").alias(end), F.count(F.lit(1)).alias(count)
     ).drop("_sid")
