@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillflow.operators.scan import first_row, running
+from rillflow.session import materialize
 
 
 def next_match(df: DataFrame, keys: Sequence[str], order: Sequence[str], first: Column,
@@ -65,6 +66,9 @@ def one_or_more(df: DataFrame, keys: Sequence[str], order: Sequence[str], run: C
         .withColumn("_b", F.coalesce(then, F.lit(False)))
     ids = running(data, keys, order, {"_rid": ("sum", (~F.col("_a")).cast("bigint"))},
                   bucket)
+    if bucket is not None:
+        # Runs and heads both read the numbered rows: write them once at scale.
+        ids = materialize(ids, "pattern-runs")
     runs = ids.where(F.col("_a")).groupBy(*[F.col(k).alias(f"_k{i}") for i, k in
                                             enumerate(keys)], F.col("_rid").alias("_run")) \
         .agg(F.count(F.lit(1)).alias("a_count"),
