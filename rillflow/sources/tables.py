@@ -13,7 +13,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
                columns: Sequence[str] | None = None) -> DataFrame:
-    """Read one table, projecting ``columns`` so the scan reads only what is used."""
+    """Read one table, projecting ``columns`` so the scan reads only what is used.
+
+    The jobs define text times and window bounds in UTC, so the session's time zone is
+    set to UTC here.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     df = spark.read.parquet(table_path(data_dir, name))
     return df.select(*columns) if columns else df
 
