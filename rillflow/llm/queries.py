@@ -12,7 +12,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.llm import bpe, exact_dedup, packing, pii, simhash, toxicity
+from rillflow.llm import (
+    bpe,
+    chat,
+    exact_dedup,
+    packing,
+    pii,
+    simhash,
+    substring_dedup,
+    suffix_dedup,
+    toxicity,
+    vector_search,
+)
 
 
 def _table(spark: SparkSession, data: str, name: str) -> DataFrame:
@@ -33,12 +44,28 @@ def is_held_out(doc_id: Column) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string")), F.lit(5)) == 0
 
 
+def bytes_without_repeats(spark: SparkSession, data: str) -> DataFrame:
+    """What stays of every document without the 50-byte strings that earlier documents hold."""
+    return suffix_dedup.remove_repeated_bytes(_table(spark, data, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", _sha256("kept").alias("kept_sha256"))
+
+
 def token_pieces(spark: SparkSession, data: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens, with a checksum of each piece's ids."""
     return packing.pack(_table(spark, data, "documents"), tokenizer_file()).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def dialogue_perspectives(spark: SparkSession, data: str) -> DataFrame:
+    """Every conversation as each of its speakers would continue it."""
+    return chat.perspectives(_table(spark, data, "conversations"))
+
+
+def nearest_vectors(spark: SparkSession, data: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every twentieth vector."""
+    return vector_search.top_inner_products(_table(spark, data, "embeddings"), F.col("id") % 20 == 0, k=20)
+
+
 def toxicity_scores(spark: SparkSession, data: str) -> DataFrame:
     """Toxicity of every document, learnt from the labelled ones that are not held out."""
     documents, held_out = _table(spark, data, "documents"), is_held_out(F.col("doc_id"))
@@ -53,6 +80,12 @@ def near_duplicate_documents(spark: SparkSession, data: str) -> DataFrame:
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def words_without_repeats(spark: SparkSession, data: str) -> DataFrame:
+    """What stays of every document without the 20-word sequences that stand earlier."""
+    return substring_dedup.remove_repeated_words(_table(spark, data, "documents")).select(
+        "doc_id", "n_words", "n_removed", _sha256("kept").alias("kept_sha256"))
+
+
 def personal_data_spans(spark: SparkSession, data: str) -> DataFrame:
     """Personal data in every document: counts by kind and the places of all spans."""
     found = pii.find_personal_data(_table(spark, data, "documents"))
