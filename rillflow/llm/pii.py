@@ -124,8 +124,8 @@ KINDS = _kinds_of_bytes()
 
 def word_shapes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and shape of every word. A shape tells the classes of the runs of characters
-    in a word, and whether each is 1, 2, 3 to 5, 6 to 11 or more characters long; the runs
-    after the eighth count together."""
+    in a word, and whether each is 1, 2, 3 to 5, 6 to 11 or more characters long. Of a word with
+    more than eight runs it only tells which classes the word has."""
     kind = np.frombuffer(text.translate(KINDS), np.uint8)
     run = np.flatnonzero(np.r_[True, kind[1:] != kind[:-1]]) if len(kind) else np.zeros(0, np.int64)
     length, kind = np.diff(np.r_[run, len(kind)]), kind[run].astype(np.uint64)
@@ -135,13 +135,15 @@ def word_shapes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     first = full & np.r_[True, ~full[:-1]]
     number = np.cumsum(first) - 1
     at = np.flatnonzero(first)
-    place = np.minimum(np.arange(len(run)) - at[np.maximum(number, 0)], 8).astype(np.uint64)
+    place = (np.arange(len(run)) - at[np.maximum(number, 0)]).astype(np.uint64)
     size = np.searchsorted([2, 3, 6, 12], length, side="right").astype(np.uint64)
     mixed = (kind * np.uint64(8) + size + place * np.uint64(128) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
     mixed = np.where(full, mixed ^ (mixed >> np.uint64(31)), np.uint64(0))
-    sums = np.add.reduceat(mixed, at) * np.uint64(0xBF58476D1CE4E5B9)
+    classes = np.bitwise_or.reduceat(np.where(full, np.uint64(1) << kind, np.uint64(0)), at)
+    sums = np.where(np.add.reduceat(full, at, dtype=np.int64) > 8, classes, np.add.reduceat(mixed, at))
+    sums = sums * np.uint64(0xBF58476D1CE4E5B9)
     ends = np.maximum.reduceat(np.where(full, run + length, 0), at)
-    return run[at], ends, (sums >> np.uint64(52)).astype(np.int64)
+    return run[at], ends, ((sums ^ sums >> np.uint64(29)) * np.uint64(0x94D049BB133111EB) >> np.uint64(52)).astype(np.int64)
 
 
 class ShapeTagger:
