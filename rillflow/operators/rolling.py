@@ -98,7 +98,7 @@ def rolling_reduce(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         for pdf in batches:
             rows = []
             for rec in pdf.to_dict("records"):
-                key = tuple(rec[k] for k in keys)
+                key = tuple(None if pd.isna(rec[k]) else rec[k] for k in keys)
                 if key != last_key:
                     last_key, acc = key, seed(rec)
                 else:

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from rillflow.session import job_dir, use_rocksdb_state
 from rillflow.sources import topics
+from rillflow.sources.tables import read_table
 from rillflow.streaming import pipelines, sinks, stateful
 from rillflow.streaming.sources import table_stream
 
 
 def _messages(spark, data_dir, max_files=None):
+    use_rocksdb_state(spark)
     return table_stream(spark, data_dir, "topic_messages", max_files)
 
 
@@ -98,17 +100,22 @@ def declared_readings_insert_select(spark: SparkSession, data_dir: str,
     declared sink table, read back from the sink."""
     work = job_dir(spark, "declared_readings_insert_select", run_id)
     pipelines.run(pipelines.insert_select(spark, _messages(spark, data_dir), work))
-    return spark.table("readings_sink")
+    return spark.table(pipelines.sink_table(work))
 
 
 def visit_location_interval_join_stream(spark: SparkSession, data_dir: str,
                                         run_id: str | None = None) -> DataFrame:
-    """Visits paired with location reports within ±5 s by a watermarked stream-stream
-    join, read back from its sink."""
+    """Visits paired with location reports within ±5 s by a stream-stream join, read back
+    from its sink. The join waits for rows as late as the tables' times allow, so that pairs
+    are found in whatever order the rows arrive."""
     work = job_dir(spark, "visit_location_interval_join", run_id)
     visits = table_stream(spark, data_dir, "page_visits")
     locations = table_stream(spark, data_dir, "user_locations")
-    pipelines.run(pipelines.interval_join_pairs(visits, locations, work))
+    span = read_table(spark, data_dir, "page_visits", ["ts"]).unionByName(
+        read_table(spark, data_dir, "user_locations", ["ts"])).agg(
+        F.coalesce(F.unix_seconds(F.max("ts")) - F.unix_seconds(F.min("ts")), F.lit(0))).first()[0]
+    use_rocksdb_state(spark)
+    pipelines.run(pipelines.interval_join_pairs(visits, locations, work, delay=f"{span + 60} seconds"))
     return spark.read.parquet(f"{work}/pairs")
 
 

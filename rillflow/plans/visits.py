@@ -51,11 +51,14 @@ def visit_count_upsert_changelog(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def retract_table_from_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table described by the retract changelog of visit counts."""
+    """The table described by the retract changelog of visit counts; the job fails on a
+    retraction of a row that is not there."""
     changes = visit_count_retract_changelog(spark, data_dir)
-    table, _rejected = changelog.apply_retractions(changes, ["user_name", "cnt"],
-                                                   ["seq", "pos"])
-    return table
+    table, rejected = changelog.apply_retractions(changes, ["user_name", "cnt"],
+                                                  ["seq", "pos"])
+    problem = F.concat(F.lit("retraction of a missing row at seq "), F.col("seq").cast("string"))
+    return table.unionByName(rejected.select(
+        F.raise_error(problem).cast("string").alias("user_name"), "cnt"))
 
 
 def visit_count_upsert_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,12 +34,12 @@ SIGNALS_TOPIC = "cell-signals"
 TICKER_TOPIC = "ticker"
 
 # A decimal integer with an optional minus sign and no blanks.
-SIGNED_DIGITS = r"^-?[0-9]+$"
+SIGNED_DIGITS = r"^-?[0-9]+\z"
 # Java's Integer.parseInt / Long.parseLong accept one leading sign of either kind.
-JAVA_DIGITS = r"^[+-]?[0-9]+$"
+JAVA_DIGITS = r"^[+-]?[0-9]+\z"
 # A 'yyyy-MM-dd HH:mm:ss' timestamp, optionally wrapped in double quotes.
-QUOTED_SECOND_TS = r'^"?([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})"?$'
-PLAIN_SECOND_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+QUOTED_SECOND_TS = r'^"?([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})"?\z'
+PLAIN_SECOND_TS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 SECOND_TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 

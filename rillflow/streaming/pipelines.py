@@ -8,6 +8,7 @@ input is processed. Restarting with the same work folder resumes from the checkp
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,7 @@ def run(query: StreamingQuery, timeout_s: float | None = None) -> None:
 
 def decode_to_table(messages: DataFrame, work: str, topic: str,
                     decode: Callable[[DataFrame], DataFrame], columns: list[str],
-                    horizon: str = "10 minutes", every: str | None = None) -> StreamingQuery:
+                    horizon: str | None = None, every: str | None = None) -> StreamingQuery:
     """Ingest one topic into a typed table with a quarantine.
 
     Copies are dropped, valid records go to ``work/table`` with ``columns``, every other
@@ -50,7 +51,7 @@ def decode_to_table(messages: DataFrame, work: str, topic: str,
         f"{work}/checkpoint", every=every)
 
 
-def increment_words(messages: DataFrame, work: str, horizon: str = "10 minutes",
+def increment_words(messages: DataFrame, work: str, horizon: str | None = None,
                     every: str | None = None) -> StreamingQuery:
     """Read word events, add 1 to each frequency and write the re-encoded messages.
 
@@ -75,7 +76,7 @@ def increment_words(messages: DataFrame, work: str, horizon: str = "10 minutes",
 
 
 def fan_out_signals(messages: DataFrame, work: str, sinks_: list[str], lac: str = "5",
-                    horizon: str = "10 minutes") -> StreamingQuery:
+                    horizon: str | None = None) -> StreamingQuery:
     """Filter decoded cell signals once per batch and deliver them to several sinks."""
     recs = dedupe_records(messages.where(F.col("topic") == topics.SIGNALS_TOPIC), horizon)
     kept = topics.decode_signals(recs).where(F.col("valid") & (F.col("lac") != lac)).select(
@@ -87,7 +88,7 @@ def fan_out_signals(messages: DataFrame, work: str, sinks_: list[str], lac: str
 
 
 def signals_to_topic(messages: DataFrame, work: str, lac: str = "5",
-                     horizon: str = "10 minutes", kafka_servers: str | None = None
+                     horizon: str | None = None, kafka_servers: str | None = None
                      ) -> StreamingQuery:
     """Decoded cell signals outside area ``lac`` published pipe-separated with a carriage
     return; malformed values go to the quarantine in the same micro-batch."""
@@ -107,7 +108,7 @@ def signals_to_topic(messages: DataFrame, work: str, lac: str = "5",
     }, {"topic": f"{work}/topic", "quarantine": f"{work}/quarantine"}, f"{work}/checkpoint")
 
 
-def word_count_upserts(messages: DataFrame, work: str, horizon: str = "10 minutes"
+def word_count_upserts(messages: DataFrame, work: str, horizon: str | None = None
                        ) -> StreamingQuery:
     """Running word totals in update mode, upserted into a keyed table per batch."""
     recs = dedupe_records(messages.where(F.col("topic") == topics.WORDS_TOPIC), horizon)
@@ -130,38 +131,45 @@ def ranking_upserts(ranking: DataFrame, work: str) -> StreamingQuery:
                                 output_mode="append")
 
 
+def sink_table(work: str) -> str:
+    """Name of the sink table of the run that keeps its files under ``work``."""
+    return f"readings_sink_{hashlib.sha256(work.encode()).hexdigest()[:16]}"
+
+
 def insert_select(spark: SparkSession, source: DataFrame, work: str, min_k: int = 5,
-                  horizon: str = "10 minutes") -> StreamingQuery:
+                  horizon: str | None = None) -> StreamingQuery:
     """Declared tables and a continuous INSERT ... SELECT between them.
 
     The decoded readings stream is declared as view ``readings_source``; the sink is
-    declared with DDL as table ``readings_sink`` stored under ``work``; the query copies
+    declared with DDL as table ``sink_table(work)`` stored under ``work``; the query copies
     rows with k above ``min_k`` into it with an exactly-once append.
     """
     recs = dedupe_records(source.where(F.col("topic") == topics.READINGS_TOPIC), horizon)
     topics.decode_readings(recs).where(F.col("valid")).select(
         "msg_partition", "msg_offset", "k", "v", "row_time").createOrReplaceTempView(
         "readings_source")
-    spark.sql("DROP TABLE IF EXISTS readings_sink")
-    spark.sql(f"""CREATE TABLE readings_sink (msg_partition INT, msg_offset BIGINT, k INT,
+    spark.sql(f"""CREATE TABLE IF NOT EXISTS {sink_table(work)} (msg_partition INT, msg_offset BIGINT, k INT,
                   v INT, row_time TIMESTAMP) USING parquet LOCATION '{work}/sink'""")
     rows = spark.sql(f"SELECT * FROM readings_source WHERE k > {int(min_k)}")
     return rows.writeStream.option("checkpointLocation", f"{work}/checkpoint") \
-        .trigger(availableNow=True).toTable("readings_sink")
+        .trigger(availableNow=True).toTable(sink_table(work))
 
 
 def interval_join_pairs(visits: DataFrame, locations: DataFrame, work: str,
-                        bound_s: int = 5, delay: str = "1 day") -> StreamingQuery:
+                        bound_s: int = 5, delay: str | None = None) -> StreamingQuery:
     """Stream-stream interval join of visits and location reports of the same user
-    within ±``bound_s``; both sides carry watermarks so join state is evicted once no
-    later row can match. Pairs are appended exactly once to ``work/pairs``."""
+    within ±``bound_s``. With ``delay`` both sides carry watermarks, so that join state is
+    evicted once no row that is at most so late can match; later rows find no partner.
+    Without it every row is kept and no pair is lost. Pairs are appended exactly once to ``work/pairs``."""
     # A time slice joins the key, as in the batch interval join, so a busy user's join
     # state is split by slice; each visit looks at the slices its interval touches.
     width = 2 * bound_s * 1_000_000
-    v = visits.withWatermark("ts", delay).withColumn("_slice", F.explode(F.sequence(
+    if delay:
+        visits, locations = visits.withWatermark("ts", delay), locations.withWatermark("ts", delay)
+    v = visits.withColumn("_slice", F.explode(F.sequence(
         F.floor((F.unix_micros("ts") - bound_s * 1_000_000) / width),
         F.floor((F.unix_micros("ts") + bound_s * 1_000_000) / width)))).alias("v")
-    loc = locations.withWatermark("ts", delay).withColumn(
+    loc = locations.withColumn(
         "_slice", F.floor(F.unix_micros("ts") / width)).alias("l")
     cond = F.expr(f"""v.user_name = l.user_name AND v._slice = l._slice AND
         l.ts BETWEEN v.ts - INTERVAL {bound_s} SECONDS AND v.ts + INTERVAL {bound_s} SECONDS""")
@@ -204,7 +212,7 @@ def readings_window_sums(messages: DataFrame, work: str, size_s: int = 5,
 
 
 def readings_quarantine_stream(messages: DataFrame, work: str,
-                               horizon: str = "10 minutes") -> StreamingQuery:
+                               horizon: str | None = None) -> StreamingQuery:
     """Malformed sensor-readings records with their offsets and raw bytes."""
     recs = dedupe_records(messages.where(F.col("topic") == topics.READINGS_TOPIC), horizon)
     return sinks.per_batch(topics.decode_readings(recs),

@@ -99,8 +99,8 @@ def read_upserts(spark: SparkSession, root: str, keys: Sequence[str], values: Se
     delete_col = is_delete or "_no_delete"
     if is_delete is None:
         changes = changes.withColumn(delete_col, F.lit(False))
-    # Within a batch a key may change more than once; the batch order then decides.
-    order = F.struct(F.col("batch_id").cast("bigint").alias("b"), F.col("_change_seq"))
+    # The change order decides, whenever a change was delivered; replays repeat it.
+    order = F.struct(F.col("_change_seq"), F.col("batch_id").cast("bigint").alias("b"))
     changes = changes.withColumn("_order", order)
     table = apply_upserts(changes, keys, "_order", delete_col, values)
     return table.drop("_order")
@@ -131,9 +131,11 @@ def topic_sink(stream: DataFrame, topic: str, checkpoint: str, value: Column,
 def write_window_batches(df: DataFrame, ts: str, size_s: float, path: str,
                          column: str = "batch_start") -> None:
     """Write rows grouped into tumbling windows of ``ts``: each window with rows becomes
-    one folder ``column=<start>`` written as a unit; empty windows write nothing."""
+    one folder ``column=<start>`` written as a unit; empty windows write nothing, and the
+    folders of other windows stay as they are."""
     out = df.withColumn(column, window_col(ts, size_s).start)
-    out.repartition(column).write.mode("overwrite").partitionBy(column).parquet(path)
+    out.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(column).parquet(path)
 
 
 def retract_changes(stream: DataFrame, root: str, checkpoint: str,

@@ -59,14 +59,14 @@ def topic_stream(spark: SparkSession, source: str, topics: Sequence[str] | None
     return df
 
 
-def dedupe_records(stream: DataFrame, horizon: str | None = "10 minutes") -> DataFrame:
+def dedupe_records(stream: DataFrame, horizon: str | None = None) -> DataFrame:
     """Drop redelivered copies of a record on a stream.
 
-    Copies repeat the record id and producer time. With ``horizon``, record ids are kept
-    for that long in producer time: state stays bounded, every copy delivered within the
-    horizon is caught, and a record arriving more than ``horizon`` behind the newest
-    producer time seen is treated as late and dropped. ``horizon=None`` keeps every id
-    (exact whatever the delay, state grows with the number of records).
+    By default every record id is kept, so that no record is lost and no copy passes,
+    whatever the order and delay of delivery; keep the state in RocksDB, as it grows with
+    the number of records. With ``horizon``, ids are kept for that long in producer time:
+    state stays bounded, but a record that arrives more than ``horizon`` behind the newest
+    producer time seen is dropped.
     """
     ids = ["topic", "msg_partition", "msg_offset"]
     if horizon is None:

@@ -124,8 +124,8 @@ class ActivationTimeout(StatefulProcessor):
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         (order_ref,) = key
+        # The state stays, so that a later event of the order doesn't start it anew.
         first, events, confirmed = self.state.get()
-        self.state.clear()
         yield Row(order_ref=order_ref, first_ts_ms=first, events=events, confirmed=confirmed,
                   fired_at_ms=expiredTimerInfo.getExpiryTimeInMs())
 

@@ -109,3 +109,11 @@ def test_approx_distinct_within_five_percent(spark, data_root):
     est = {r.g: r.n for r in approx_distinct(big, ["g"], "v", "n").collect()}
     true = {r.g: r.n for r in big.groupBy("g").agg(F.countDistinct("v").alias("n")).collect()}
     assert all(abs(est[g] - true[g]) <= 0.05 * true[g] for g in true)
+
+
+def test_user_reduce_treats_null_integer_keys_as_one_key(spark):
+    from rillflow.operators.rolling import rolling_reduce
+    rows = spark.createDataFrame([(None, 1, 1), (None, 2, 2), (None, 3, 3), (7, 4, 4)], "k int, o int, v int")
+    out = rolling_reduce(rows, ["k"], ["o"], lambda acc, r: {"total": acc["total"] + r["v"]},
+                         lambda r: {"total": r["v"]}, "total int")
+    assert sorted(r.total for r in out.collect()) == [1, 3, 4, 6]

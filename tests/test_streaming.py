@@ -174,3 +174,61 @@ def test_word_count_upserts_across_batches_and_restart(spark, data_root, scratch
     table = sinks.read_upserts(spark, f"{work}/changes", ["word"], ["frequency", "n"])
     expected = topic_jobs.word_counts(spark, f"{data_root}/sf0.001")
     assert _rows(table, ["word", "frequency", "n"]) == _rows(expected, ["word", "frequency", "n"])
+
+
+def _shuffled(df, folder, parts=3):
+    """``df`` in several files, each with rows of all times: most rows come late."""
+    for i in range(parts):
+        df.where(F.pmod(F.xxhash64(*df.columns), F.lit(parts)) == i).coalesce(1).write.parquet(f"{folder}/part{i}")
+        time.sleep(0.01)
+
+
+def test_no_record_is_lost_when_times_arrive_out_of_order(spark, data_root, scratch):
+    msgs = read_table(spark, f"{data_root}/sf0.001", "topic_messages")
+    _shuffled(msgs, f"{scratch}/in")
+    cols = ["msg_partition", "msg_offset", "imsi", "lac", "cell"]
+
+    def source():
+        return file_stream(spark, f"{scratch}/in/*", topics.MESSAGE_SCHEMA, 1)
+
+    pipelines.run(pipelines.decode_to_table(source(), f"{scratch}/a", topics.SIGNALS_TOPIC, topics.decode_signals, cols))
+    signals = topics.signals(msgs)
+    assert _rows(sinks.read_batches(spark, f"{scratch}/a/table"), cols) == _rows(signals, cols)
+    pipelines.run(pipelines.fan_out_signals(source(), f"{scratch}/b", ["one", "two"]))
+    pipelines.run(pipelines.signals_to_topic(source(), f"{scratch}/c"))
+    kept = _rows(signals.where("lac <> '5'"), cols)
+    for out in ("b/one", "b/two", "c/topic"):
+        assert _rows(sinks.read_batches(spark, f"{scratch}/{out}"), cols) == kept
+    pipelines.run(pipelines.insert_select(spark, source(), f"{scratch}/d"))
+    copied = spark.table(pipelines.sink_table(f"{scratch}/d"))
+    assert _rows(copied, ["msg_partition", "msg_offset"]) == _rows(
+        topics.readings(msgs).where("k > 5"), ["msg_partition", "msg_offset"])
+
+
+def test_no_pair_is_lost_when_times_arrive_out_of_order(spark, data_root, scratch):
+    tables = [read_table(spark, f"{data_root}/sf0.001", n) for n in ("page_visits", "user_locations")]
+    for i, table in enumerate(tables):
+        _shuffled(table, f"{scratch}/{i}")
+    streams = [file_stream(spark, f"{scratch}/{i}/*", t.schema, 1) for i, t in enumerate(tables)]
+    pipelines.run(pipelines.interval_join_pairs(*streams, f"{scratch}/work"))
+    visits, locations = tables[0].alias("v"), tables[1].alias("l")
+    expected = visits.join(locations, F.expr("""v.user_name = l.user_name AND
+        l.ts BETWEEN v.ts - INTERVAL 5 SECONDS AND v.ts + INTERVAL 5 SECONDS"""))
+    assert _rows(spark.read.parquet(f"{scratch}/work/pairs"), ["visit_id", "loc_id"]) == _rows(
+        expected, ["visit_id", "loc_id"])
+
+
+def test_upserts_follow_their_order_and_not_their_delivery(spark, scratch):
+    for batch_id, row in enumerate([("a", 5, 5, False), ("a", 2, 2, False), ("b", 3, 3, True), ("b", 1, 1, False)]):
+        change = spark.createDataFrame([row], "k string, v long, seq long, gone boolean")
+        sinks.write_batch_folder(change.withColumn("_change_seq", F.col("seq")), f"{scratch}/changes", batch_id)
+    table = sinks.read_upserts(spark, f"{scratch}/changes", ["k"], ["v"], is_delete="gone")
+    assert [(r.k, r.v) for r in table.collect()] == [("a", 5)]
+
+
+def test_window_batches_of_an_earlier_run_stay(spark, scratch):
+    rows = spark.createDataFrame([(1, "2026-03-02 00:00:01"), (2, "2026-03-02 00:01:01")], "x int, t string")
+    rows = rows.select("x", F.to_timestamp("t").alias("ts"))
+    for x in (1, 2, 2):
+        sinks.write_window_batches(rows.where(F.col("x") == x), "ts", 60, f"{scratch}/windows")
+    assert sorted(r.x for r in spark.read.parquet(f"{scratch}/windows").collect()) == [1, 2]
