@@ -10,11 +10,17 @@ that a very common passage arrives once per batch of texts and not once per text
 
 from __future__ import annotations
 
+import pickle
+from array import array
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +28,9 @@ CHUNK = 1 << 20  # units of one text that are hashed at a time
 BATCH_BYTES = 16 << 20  # text whose copies are settled together
 MARK_BITS = 28  # the bitmap has 2**28 bits, 32 MB, whatever the size of the corpus
 SHARD_BITS = 20
+BUCKET_BYTES = 8 << 20  # text whose stretches a task compares at a time, on average
 MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
-Stretch = tuple[int, list[int], int, bytes]  # document, places of its first window, windows, content
+Stretch = tuple[int, int, int, bytes]  # document, place of its first window, windows, content
 
 
 class Index(Protocol):
@@ -36,17 +43,25 @@ class Index(Protocol):
         """For each stretch, in order, whether each of its windows is repeated; then keep them."""
 
 
+def _mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    both = left * MIX[0] + right
+    return both ^ (both >> np.uint64(29))
+
+
 def anchored(units: np.ndarray, window: int, group: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First and last window of each stretch with one anchor, and the anchor's key.
-    ``units`` are hashes, at most ``CHUNK + window`` of them; ``group`` is a power of two."""
+    ``units`` are hashes, at most ``CHUNK + window`` of them, and ``group`` make an anchor."""
     count = len(units) - window + 1
     if count <= 0:
         return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
-    hashes, step = units, 1
-    while step < group:
-        hashes = hashes[:-step] * MIX[0] + hashes[step:]
-        hashes ^= hashes >> np.uint64(29)
-        step *= 2
+    hashes, done, part, step = None, 0, units, 1  # a part hashes ``step`` units, a power of two
+    while True:
+        if group & step:
+            hashes = part if hashes is None else _mixed(hashes[:len(part) - done], part[done:])
+            done += step
+        if done == group:
+            break
+        part, step = _mixed(part[:-step], part[step:]), 2 * step
     place = np.uint64(2 * CHUNK - 1)
     low = (hashes & ~place) | np.arange(len(hashes), dtype=np.uint64)
     width, step = window - group + 1, 1
@@ -126,10 +141,23 @@ def _runs(repeated: np.ndarray, window: int) -> list[tuple[int, int]]:
     return [(int(a), int(b) + window - 1) for a, b in zip(edge[::2], edge[1::2])]
 
 
+def _packed(rows: list[tuple[int, int, int, int, bytes]]) -> bytes:
+    """Short anchor keys, documents, places, windows and contents, column by column. Keys that
+    are equal by chance only bring stretches together that don't match."""
+    *numbers, parts = zip(*rows)
+    return zstandard.compress(pickle.dumps(([array("q", n) for n in numbers], parts)), 5)
+
+
+def _unpacked(data: bytes) -> Iterator[tuple[int, int, int, int, bytes]]:
+    numbers, parts = pickle.loads(zstandard.decompress(data))
+    return zip(*numbers, parts)
+
+
 def repeated_spans(docs: DataFrame, window: int, group: int, hashed: Callable[[bytes], np.ndarray],
                    content: Callable[[bytes], Callable[[int, int], bytes]], index: Callable[[], Index],
                    within_document: bool, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, spans``: the units of each document covered by windows that also start earlier.
+    """``doc_id, spans``: the units of each document covered by windows that also start earlier,
+    as lists of packed starts and ends.
 
     Earlier means in a document with a smaller id, and ``within_document`` also at an earlier
     place of the same one. ``hashed`` gives a text's units as hashes, ``content`` the bytes
@@ -139,104 +167,112 @@ def repeated_spans(docs: DataFrame, window: int, group: int, hashed: Callable[[b
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     marks = texts.sparkSession.sparkContext.broadcast(mark_repeated(texts, hashed, window, group))
-    span_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-
-    def rows(found: list[tuple], names: tuple[str, ...]) -> pa.RecordBatch:
-        kinds = {"key": pa.int64(), "doc_id": pa.int64(), "places": pa.list_(pa.int64()), "windows": pa.int32(),
-                 "content": pa.binary(), "spans": span_type}
-        columns = zip(*found) if found else [[] for _ in names]
-        return pa.RecordBatch.from_arrays([pa.array(c, kinds[n]) for n, c in zip(names, columns)], list(names))
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    buckets = 1 + size // BUCKET_BYTES
 
-    def as_spans(spans: list[tuple[int, int]]) -> list[dict[str, int]]:
-        return [{"start": a, "end": b} for a, b in spans]
+    def flat(spans: list[tuple[int, int]] | list[list[int]]) -> bytes:
+        return array("I", [x for span in spans for x in span]).tobytes()
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ("key", "doc_id", "places", "windows", "content", "spans")
-        for texts in _text_batches(batches):
-            first_in: dict[bytes, tuple[int, list[int]]] = {}
-            found = []
-            for doc_id, text in texts:
+        for docs in _text_batches(batches):
+            first_in: dict[bytes, tuple] = {}
+            found: dict[int, list[tuple]] = defaultdict(list)
+            for doc_id, text in docs:
                 cut, settled = content(text), []
                 for first, last, key in _chunks(hashed(text), window, group):
                     mark = key >> np.uint64(64 - MARK_BITS)
                     marked = np.flatnonzero(marks.value[mark >> np.uint64(3)] >> (mark & np.uint64(7)).astype(np.uint8) & 1)
-                    for a, b, k in zip(first[marked].tolist(), last[marked].tolist(), key[marked].view(np.int64).tolist()):
+                    for a, b, k in zip(first[marked].tolist(), last[marked].tolist(), key[marked].tolist()):
                         part = cut(a, b + window)
                         before = first_in.get(part)
-                        if before is None:
-                            places = [a]
-                            first_in[part] = doc_id, places
-                            found.append((k, doc_id, places, b - a + 1, part, None))
-                        elif before[0] < doc_id or within_document:
+                        if before and (before[1] < doc_id or within_document):
                             if settled and settled[-1][1] >= a:
                                 settled[-1][1] = b + window
                             else:
                                 settled.append([a, b + window])
                         else:
-                            before[1].append(a)
+                            row = k // buckets & 0xFFFFFFFF, doc_id, a, b - a + 1, before[4] if before else part
+                            found[k % buckets].append(row)
+                            first_in.setdefault(part, row)
                 if settled:
-                    found.append((doc_id, doc_id, None, None, None, as_spans(settled)))
-            for at in range(0, len(found), 20_000):
-                yield rows(found[at:at + 20_000], names)
+                    found[doc_id % buckets].append((0, doc_id, 0, 0, flat(settled)))
+            packed = list(map(_packed, found.values()))
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(packed, pa.binary())],
+                                             ["bucket", "stretches"])
 
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def repeated(rows: list[tuple]) -> Iterator[tuple[int, bytes]]:
+        """Repeated units of each document, from all stretches of one bucket."""
         known, pool, size = index(), [], 0
 
-        def settle(same: list[Stretch]) -> Iterator[tuple]:
-            """Stretches of one anchor: copies are repeated, the others go to the pool."""
-            nonlocal size
-            if len(same) < 2:
-                return
-            same.sort(key=lambda s: (s[0], s[1][0]))
-            first: dict[bytes, int] = {}
-            for s in same:
-                if s[3] in first and (first[s[3]] < s[0] or within_document):
-                    yield s[0], as_spans([(p, p + s[2] + window - 1) for p in s[1]])
-                else:
-                    first.setdefault(s[3], s[0])
-                    pool.append(s)
-                    size += s[2]
-            if len(first) == 1:
-                while pool and pool[-1][3] in first:
-                    size -= pool.pop()[2]
-
-        def indexed() -> Iterator[tuple]:
-            nonlocal size
-            for (doc_id, places, _, _), seen in zip(pool, known.add(pool)):
+        def indexed() -> Iterator[tuple[int, bytes]]:
+            for (doc_id, place, _, _), seen in zip(pool, known.add(pool)):
                 if seen.any():
-                    yield doc_id, as_spans([(p + a, p + b) for p in places for a, b in _runs(seen, window)])
+                    yield doc_id, flat([(place + a, place + b) for a, b in _runs(seen, window)])
             pool.clear()
-            size = 0
 
-        key, same, names = None, [], ("doc_id", "spans")
+        rows.sort(key=itemgetter(0, 1, 2))
+        for key, same in groupby(rows, itemgetter(0)):
+            first: dict[bytes, int] = {}
+            others = []
+            for _, doc_id, place, windows, part in same:
+                if not windows:  # settled where it was read
+                    yield doc_id, part
+                elif part in first and (first[part] < doc_id or within_document):
+                    yield doc_id, flat([(place, place + windows + window - 1)])
+                else:
+                    first.setdefault(part, doc_id)
+                    others.append((doc_id, place, windows, part))
+            if len(first) > 1:  # else there is nothing but copies
+                pool += others
+                size += sum(s[2] for s in others)
+            if size > known.capacity:
+                yield from indexed()
+                known, size = index(), 0  # the next anchor's windows are others
+        yield from indexed()
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed = ((b, s) for batch in batches for b, s in zip(*(c.to_pylist() for c in batch.columns)))
+        for _, same in groupby(packed, itemgetter(0)):
+            rows = [row for _, s in same for row in _unpacked(s)]
+            for spans in batched(repeated(rows), 50_000):
+                yield pa.RecordBatch.from_arrays([pa.array([s[0] for s in spans], pa.int64()),
+                                                  pa.array([s[1] for s in spans], pa.binary())], ["doc_id", "spans"])
+
+    return (texts.mapInArrow(stretches, "bucket long, stretches binary")
+            .repartition("bucket").sortWithinPartitions("bucket")
+            .mapInArrow(settle, "doc_id long, spans binary")
+            .groupBy("doc_id").agg(F.collect_list("spans").alias("spans")))
+
+
+def with_spans(docs: DataFrame, spans: DataFrame, cut: Callable[[bytes, np.ndarray], tuple], units: Callable[[bytes], int],
+               schema: str, id_col: str, text_col: str) -> DataFrame:
+    """``cut(text, gone)`` for every row of ``docs``, where ``gone`` tells for each of the text's
+    ``units`` whether it is repeated. The texts travel compressed."""
+    names = [part.split()[0] for part in schema.split(", ")]
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for k, doc_id, places, windows, part, spans in zip(*(c.to_pylist() for c in batch.columns)):
-                if part is None:
-                    found.append((doc_id, spans))
-                    continue
-                if k != key:
-                    found += settle(same)
-                    if size > known.capacity:
-                        found += indexed()
-                        known = index()  # the next anchor's windows are others
-                    key, same = k, []
-                same.append((doc_id, places, windows, part))
-            yield rows(found, names)
-        yield rows([*settle(same), *indexed()], names)
-
-    span = "array<struct<start: bigint, end: bigint>>"
-    return (texts.mapInArrow(stretches, "key long, doc_id long, places array<bigint>, windows int, "
-                                        f"content binary, spans {span}")
-            .repartition("key").sortWithinPartitions("key")
-            .mapInArrow(repeated, f"doc_id long, spans {span}")
-            .groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans")))
-
-
-def covered(spans: list | None, size: int) -> np.ndarray:
+            texts = [zstandard.compress(t.as_buffer(), 3) if t.is_valid else None for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], ["doc_id", "text"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                rows, out = batch.slice(at, 1000), []
+                for doc_id, text, found in zip(*(c.to_pylist() for c in rows.columns)):
+                    text = zstandard.decompress(text) if text else b""
+                    out.append((doc_id, *cut(text, covered(found, units(text)))))
+                yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in out], kinds)
+
+    kinds = pa.schema([(name, {"long": pa.int64(), "binary": pa.binary(), "string": pa.string()}[part.split()[1]])
+                       for name, part in zip(names, schema.split(", "))])
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    return (texts.mapInArrow(compress, "doc_id long, text binary").join(spans, "doc_id", "left")
+            .select("doc_id", "text", "spans").mapInArrow(run, schema))
+
+
+def covered(spans: list[bytes] | None, size: int) -> np.ndarray:
     """Whether each of ``size`` units lies in one of the spans."""
-    edge = np.zeros(size + 1, np.int64)
-    for span in spans or ():
-        edge[span["start"]] += 1
-        edge[span["end"]] -= 1
+    span = np.frombuffer(b"".join(spans or ()), np.uint32).reshape(-1, 2)
+    edge = np.bincount(span[:, 0], minlength=size + 1) - np.bincount(span[:, 1], minlength=size + 1)
     return np.cumsum(edge)[:size] > 0

@@ -9,16 +9,13 @@ that grows with the corpus is broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import compress
 
 import numpy as np
-import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rillflow.llm.passages import Stretch, covered, repeated_spans
+from rillflow.llm.passages import Stretch, repeated_spans, with_spans
 
 
 class SuffixAutomaton:
@@ -110,18 +107,8 @@ def remove_repeated_words(docs: DataFrame, window: int = 20, id_col: str = "doc_
     spans = repeated_spans(docs, window, 8, hashed, content, lambda: SuffixAutomaton(window),
                            within_document=True, id_col=id_col, text_col=text_col)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for text, found in zip(batch.column(1), batch.column(2)):
-                words = text.as_buffer().to_pybytes().split() if text.is_valid else []
-                gone = covered(found.as_py(), len(words))
-                out.append((len(words), int(gone.sum()), b" ".join(compress(words, ~gone)).decode()))
-            columns = list(zip(*out)) or [()] * 3
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, pa.int64()) for c in columns[:2]), pa.array(columns[2], pa.string())],
-                ["doc_id", "n_words", "n_removed", "kept"])
-
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
-        cut, "doc_id long, n_words long, n_removed long, kept string")
+    def cut(text: bytes, gone: np.ndarray) -> tuple[int, int, str]:
+        return len(gone), int(gone.sum()), b" ".join(compress(text.split(), ~gone)).decode()
+
+    return with_spans(docs, spans, cut, lambda text: len(text.split()),
+                      "doc_id long, n_words long, n_removed long, kept string", id_col, text_col)

@@ -8,14 +8,10 @@ number of times.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rillflow.llm.passages import CHUNK, Stretch, covered, repeated_spans
+from rillflow.llm.passages import CHUNK, Stretch, repeated_spans, with_spans
 
 BATCH = 50_000  # windows in a new suffix array
 BYTE_HASHES = np.random.default_rng(20).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -96,19 +92,9 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, id_col: str = "doc_
     spans = repeated_spans(docs, window, 16, hashed, content, lambda: SuffixLevels(window),
                            within_document=False, id_col=id_col, text_col=text_col)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for text, found in zip(batch.column(1), batch.column(2)):
-                data = np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid else np.zeros(0, np.uint8)
-                gone = covered(found.as_py(), len(data))
-                runs = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum())
-                out.append((len(data), int(gone.sum()), runs, data[~gone].tobytes()))
-            columns = list(zip(*out)) or [()] * 4
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    def cut(text: bytes, gone: np.ndarray) -> tuple[int, int, int, bytes]:
+        runs = np.count_nonzero(np.diff(np.r_[False, gone].astype(np.int8)) > 0)
+        return len(text), int(gone.sum()), int(runs), np.frombuffer(text, np.uint8)[~gone].tobytes()
+
+    return with_spans(docs, spans, cut, len, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary",
+                      id_col, text_col)
