@@ -83,6 +83,16 @@ def apply_retractions(changes: DataFrame, row: Sequence[str], order: Sequence[st
     return table, rejected
 
 
+def applied_retractions(changes: DataFrame, row: Sequence[str], order: Sequence[str],
+                        is_add: str = "is_add") -> DataFrame:
+    """The table that ``changes`` describe; fails on a retraction of a row that is not there."""
+    table, rejected = apply_retractions(changes, row, order, is_add)
+    problem = F.concat(F.lit("retraction of a missing row at "),
+                       F.concat_ws(", ", *[F.col(o).cast("string") for o in order]))
+    failing = [F.raise_error(problem).cast(table.schema[c].dataType).alias(c) for c in row]
+    return table.unionByName(rejected.select(*failing))
+
+
 def apply_upserts(changes: DataFrame, keys: Sequence[str], seq: str, is_delete: str,
                   values: Sequence[str]) -> DataFrame:
     """Keep each key's change with the largest ``seq``; keys whose last change is a delete

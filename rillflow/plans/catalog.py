@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillflow.plans import cells, order_events, orders, streams, topics, trades, visits
+from rillflow.plans import cells, live, order_events, orders, streams, topics, trades, visits
 
 
 class Job(NamedTuple):
@@ -186,4 +186,18 @@ JOBS: dict[str, Job] = {
     "readings_quarantine": Job(topics.readings_quarantine, None, _T),
     "category_top3_shops_by_avg_unranked": Job(orders.category_top3_shops_by_avg_unranked,
                                                None, _O),
+    # streams that follow event order
+    "subscriber_stay_stream": Job(live.subscriber_stay_stream, live.SUBSCRIBER_STAY_SQL, _C),
+    "subscriber_sessions_stream": Job(live.subscriber_sessions_stream, cells.IMSI_SESSIONS_FIXED_GAP_SQL, _C),
+    "buyer_running_stats_stream": Job(live.buyer_running_stats_stream, live.BUYER_RUNNING_STATS_SQL, _O),
+    "account_alerts_stream": Job(live.account_alerts_stream, trades.TRADE_LOW_THEN_HIGH_PER_ACCOUNT_SQL, _TR),
+    "ticker_pattern_stream": Job(live.ticker_pattern_stream, trades.TICKER_PATTERN_SQL, _T),
+    "visit_count_changes_stream": Job(live.visit_count_changes_stream, visits.VISIT_COUNT_RETRACT_CHANGELOG_SQL, _V),
+    "signal_batches_stream": Job(live.signal_batches_stream, topics.SIGNAL_BATCHES_SQL, _T),
+    "reminder_timers_stream": Job(live.reminder_timers_stream, live.REMINDER_TIMERS_SQL, _E),
+    # presence, lateness and last known places
+    "area_hour_presence": Job(cells.area_hour_presence, cells.AREA_HOUR_PRESENCE_SQL, _C),
+    "report_lateness_hourly": Job(cells.report_lateness_hourly, cells.REPORT_LATENESS_HOURLY_SQL, _C),
+    "visit_last_known_location": Job(visits.visit_last_known_location, visits.VISIT_LAST_KNOWN_LOCATION_SQL, ("page_visits", "user_locations", "user_profiles")),
+    "signal_topic_quarantine": Job(topics.signal_topic_quarantine, None, _T),
 }

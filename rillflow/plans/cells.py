@@ -86,6 +86,39 @@ def subscriber_area_visits(spark: SparkSession, data_dir: str) -> DataFrame:
                          "n_reports", "dwell_ms")
 
 
+def area_hour_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area and hour, the subscribers who were there, their visits and the time they spent.
+
+    A visit counts in every hour that it touches. Reports dated more than a day before their
+    arrival come from phones whose clock was reset, and are left out."""
+    df = _reports(spark, data_dir, "report_id", "imsi", "lac", "event_ts", "ingest_ts")
+    df = df.where(F.expr("event_ts >= ingest_ts - INTERVAL 24 HOURS")).drop("ingest_ts")
+    marked = dwell.mark_visits(df, "imsi", "lac", "event_ts", "report_id", _event_slices(df))
+    visits = marked.groupBy("imsi", "lac", "visit_idx").agg(
+        F.unix_micros(F.min("event_ts")).alias("first_us"), F.unix_micros(F.max("event_ts")).alias("last_us"))
+    hour = 3_600_000_000
+    hours = visits.withColumn("hour", F.explode(F.sequence(
+        F.floor(F.col("first_us") / hour), F.floor(F.col("last_us") / hour))))
+    start = F.col("hour") * hour
+    stayed = F.least("last_us", start + hour) - F.greatest("first_us", start)
+    return hours.groupBy("lac", F.timestamp_micros(start).alias("w_start")).agg(
+        F.count_distinct("imsi").alias("subscribers"), F.count(F.lit(1)).alias("visits"),
+        F.floor(F.sum(stayed) / 1000).cast("bigint").alias("presence_ms"))
+
+
+def report_lateness_hourly(spark: SparkSession, data_dir: str,
+                           delays_s: tuple[int, ...] = (0, 5, 10, 20)) -> DataFrame:
+    """Per hour of arrival, how late reports are and how many are later than each delay."""
+    df = read_table(spark, data_dir, TABLE, ["report_id", "event_ts", "ingest_ts"])
+    seen = lateness.watermark(df, "event_ts", ARRIVAL, 0, inclusive=False, bucket=_arrival_slices(df))
+    behind = F.unix_micros("wm") - F.unix_micros("event_ts")
+    late = seen.withColumn("late_us", F.greatest(F.coalesce(behind, F.lit(0)), F.lit(0)))
+    return late.groupBy(windows.window_col("ingest_ts", 3600).start.alias("w_start")).agg(
+        F.count(F.lit(1)).alias("reports"),
+        *[F.count_if(F.col("late_us") > s * 1_000_000).alias(f"behind_{s}s") for s in delays_s],
+        F.floor(F.max("late_us") / 1000).cast("bigint").alias("max_late_ms"))
+
+
 def approx_subscribers_per_lac_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct subscribers per area and hour of event time (HyperLogLog++)."""
     df = _reports(spark, data_dir, "imsi", "lac", "event_ts")
@@ -415,3 +448,30 @@ SELECT lac, w_start, w_start + INTERVAL 5 SECOND AS w_end, n, dbm_sum,
 FROM g"""
 
 REPORTS_KEY_BY_IMSI_SQL = "SELECT report_id, imsi, lac, cell, event_ts FROM cell_reports"
+
+AREA_HOUR_PRESENCE_SQL = """
+WITH p AS (
+  SELECT *, lag(lac) OVER (PARTITION BY imsi ORDER BY event_ts, report_id) AS prev_lac
+  FROM cell_reports WHERE imsi IS NOT NULL AND event_ts >= ingest_ts - INTERVAL 24 HOURS),
+n AS (
+  SELECT *, sum(CASE WHEN prev_lac IS NULL OR lac <> prev_lac THEN 1 ELSE 0 END)
+    OVER (PARTITION BY imsi ORDER BY event_ts, report_id) AS visit FROM p),
+v AS (SELECT imsi, lac, epoch_us(min(event_ts)) AS a, epoch_us(max(event_ts)) AS b
+      FROM n GROUP BY imsi, lac, visit),
+h AS (SELECT *, unnest(range(a // 3600000000, b // 3600000000 + 1)) AS h FROM v)
+SELECT lac, make_timestamp(h * 3600000000) AS w_start, count(DISTINCT imsi) AS subscribers,
+  count(*) AS visits,
+  CAST(sum(least(b, (h + 1) * 3600000000) - greatest(a, h * 3600000000)) AS BIGINT) // 1000 AS presence_ms
+FROM h GROUP BY lac, h"""
+
+REPORT_LATENESS_HOURLY_SQL = """
+WITH s AS (
+  SELECT ingest_ts, epoch_us(event_ts) AS t, max(epoch_us(event_ts)) OVER (
+    ORDER BY ingest_ts, report_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM cell_reports),
+l AS (SELECT ingest_ts, greatest(coalesce(seen - t, 0), 0) AS late FROM s)
+SELECT time_bucket(INTERVAL 1 HOUR, ingest_ts) AS w_start, count(*) AS reports,
+  count(*) FILTER (late > 0) AS behind_0s, count(*) FILTER (late > 5000000) AS behind_5s,
+  count(*) FILTER (late > 10000000) AS behind_10s, count(*) FILTER (late > 20000000) AS behind_20s,
+  max(late) // 1000 AS max_late_ms
+FROM l GROUP BY 1"""

@@ -74,6 +74,13 @@ def readings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.split_valid(decoded)[1]
 
 
+def signal_topic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cell-signals records that do not decode, with their record id and raw bytes."""
+    records = topics.topic_records(_messages(spark, data_dir), topics.SIGNALS_TOPIC)
+    return topics.split_valid(topics.decode_signals(records))[1].select(
+        "msg_partition", "msg_offset", "msg_value")
+
+
 def declared_readings_rows(spark: SparkSession, data_dir: str, min_k: int = 5) -> DataFrame:
     """Decoded readings with k above ``min_k``: the rows the declared sink receives."""
     rows = topics.readings(_messages(spark, data_dir))
@@ -326,6 +333,12 @@ FROM signals GROUP BY 1, 2, 3"""
 SIGNAL_TOPIC_INGEST_SQL = SIGNALS_ROWS_SQL + """
 SELECT msg_partition, msg_offset, imsi, lac, cell, msg_ts FROM signals"""
 
+SIGNAL_BATCHES_SQL = SIGNALS_ROWS_SQL + """
+SELECT time_bucket(INTERVAL 5 SECONDS, msg_ts) AS batch_start, count(*) AS n,
+  list(nullif(imsi, '') ORDER BY msg_partition, msg_offset) AS out_keys,
+  list(imsi || ',' || lac || ',' || cell ORDER BY msg_partition, msg_offset) AS out_values
+FROM signals WHERE lac <> '0' GROUP BY 1"""
+
 MESSAGE_FIELD_TOKENS_SQL = "WITH " + _records_sql("cell-signals") + """
 SELECT msg_partition, msg_offset, CAST(generate_subscripts(p, 1) AS INTEGER) AS field_no,
   trim(unnest(p), ' ') AS token

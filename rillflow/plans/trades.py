@@ -64,9 +64,8 @@ def trade_low_high_within_10s(spark: SparkSession, data_dir: str,
                     F.col("nxt.event_time").alias("end_time"))
 
 
-def trade_low_then_high_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per account, each low event with the first later high event."""
-    df = _trades(spark, data_dir)
+def low_then_high(df: DataFrame) -> DataFrame:
+    """Each low event of an account with the first later high event."""
     m = patterns.followed_by(df, ["id"], ["seq_no"], _low(), _high(), ["seq_no", "volume"],
                              bucket=sized_slices(df, "seq_no", SLICE_ROWS, "int"))
     return m.select("id", F.col("seq_no").alias("low_seq"), F.col("nxt.seq_no").alias("high_seq"),
@@ -74,6 +73,11 @@ def trade_low_then_high_per_account(spark: SparkSession, data_dir: str) -> DataF
                     F.col("nxt.volume").alias("high_volume"))
 
 
+def trade_low_then_high_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, each low event with the first later high event."""
+    return low_then_high(_trades(spark, data_dir))
+
+
 def parsed_trade_dates(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
     """Every trade event with its date text parsed to epoch milliseconds in ``zone``."""
     df = _trades(spark, data_dir)
@@ -110,14 +114,18 @@ def tick_dip_spike_matches(spark: SparkSession, data_dir: str) -> DataFrame:
                     "a_count", "b_tick_id")
 
 
-def ticker_price_pattern_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dip-and-spike pattern over the decoded ticker topic."""
-    df = topics.ticker(read_table(spark, data_dir, "topic_messages"))
+def ticker_alerts(df: DataFrame) -> DataFrame:
+    """The dip-and-spike pattern over decoded ticker records."""
     m = _dip_spikes(df, ["rowtime", "msg_partition", "msg_offset"],
                     {"last_price": F.col("price"), "b_partition": F.col("msg_partition"),
                      "b_offset": F.col("msg_offset")})
     return m.select("symbol", F.col("last_a.price").alias("first_price"), "last_price",
-                    "b_partition", "b_offset")
+                    "a_count", "b_partition", "b_offset")
+
+
+def ticker_price_pattern_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dip-and-spike pattern over the decoded ticker topic."""
+    return ticker_alerts(topics.ticker(read_table(spark, data_dir, "topic_messages"))).drop("a_count")
 
 
 def ticker_table_scan(spark: SparkSession, data_dir: str, name: str = "ticker") -> DataFrame:
@@ -213,16 +221,18 @@ TICKER_TABLE_SCAN_SQL = _TICKER_ROWS_SQL + """
 SELECT msg_partition, msg_offset, symbol AS sym, tax AS tax_code, price AS px, rowtime
 FROM ticker"""
 
-TICKER_PRICE_PATTERN_ALERTS_SQL = _TICKER_ROWS_SQL + """,
+TICKER_PATTERN_SQL = _TICKER_ROWS_SQL + """,
 r AS (
   SELECT *, sum(CASE WHEN price < 10 THEN 0 ELSE 1 END) OVER (PARTITION BY symbol
         ORDER BY rowtime, msg_partition, msg_offset
         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rid
   FROM ticker),
 a AS (SELECT symbol, rid,
-        arg_max(price, (rowtime, msg_partition, msg_offset)) AS last_a
+        arg_max(price, (rowtime, msg_partition, msg_offset)) AS last_a, count(*) AS n
       FROM r WHERE price < 10 GROUP BY symbol, rid)
-SELECT r.symbol, a.last_a AS first_price, r.price AS last_price,
+SELECT r.symbol, a.last_a AS first_price, r.price AS last_price, a.n AS a_count,
        r.msg_partition AS b_partition, r.msg_offset AS b_offset
 FROM r JOIN a ON r.symbol = a.symbol AND a.rid = r.rid - 1
 WHERE r.price > 100"""
+
+TICKER_PRICE_PATTERN_ALERTS_SQL = f"SELECT * EXCLUDE (a_count) FROM ({TICKER_PATTERN_SQL})"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.text import before_first, code_points, split_keep_empty, trim_spaces
 from rillflow.operators import changelog, joins, ranking
-from rillflow.operators.scan import sized_slices
+from rillflow.operators.scan import last_row, running, sized_slices
 from rillflow.operators.transforms import connect, lateral_split, union_all
 from rillflow.operators.udf import map_with_setup, register_split_tokens
 from rillflow.sources.tables import read_table
@@ -37,12 +37,16 @@ def _slices(df):
     return sized_slices(df, "visit_id", SLICE_ROWS, kind="int")
 
 
-def visit_count_retract_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user, the running count of visit URLs as adds and retractions."""
+def _count_changes(spark, data_dir):
     df = _visits(spark, data_dir, "visit_id", "user_name", "url")
     return changelog.retract_changelog(df, ["user_name"], "visit_id", "url", _slices(df))
 
 
+def visit_count_retract_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, the running count of visit URLs as adds and retractions, in order."""
+    return _count_changes(spark, data_dir).orderBy("user_name", "seq", "pos")
+
+
 def visit_count_upsert_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per visit, a keyed upsert of the user's running count of visit URLs."""
     df = _visits(spark, data_dir, "visit_id", "user_name", "url")
@@ -53,12 +57,8 @@ def visit_count_upsert_changelog(spark: SparkSession, data_dir: str) -> DataFram
 def retract_table_from_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table described by the retract changelog of visit counts; the job fails on a
     retraction of a row that is not there."""
-    changes = visit_count_retract_changelog(spark, data_dir)
-    table, rejected = changelog.apply_retractions(changes, ["user_name", "cnt"],
-                                                  ["seq", "pos"])
-    problem = F.concat(F.lit("retraction of a missing row at seq "), F.col("seq").cast("string"))
-    return table.unionByName(rejected.select(
-        F.raise_error(problem).cast("string").alias("user_name"), "cnt"))
+    return changelog.applied_retractions(_count_changes(spark, data_dir), ["user_name", "cnt"],
+                                         ["seq", "pos"])
 
 
 def visit_count_upsert_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +157,21 @@ def visit_profile_join(spark: SparkSession, data_dir: str) -> DataFrame:
         "visit_id", "user_name", "url", "age", "city")
 
 
+def visit_last_known_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each visit with its user's last location report up to that time, and the user's city."""
+    visits = _visits(spark, data_dir, "visit_id", "user_name", "url", "ts").withColumn("is_visit", F.lit(1))
+    reports = _locations(spark, data_dir, "loc_id", "user_name", "location", "ts").withColumn("is_visit", F.lit(0))
+    # One scan over both tables in time order; reports come before visits of the same time.
+    both = visits.unionByName(reports.where(F.col("user_name").isNotNull()), allowMissingColumns=True)
+    last = last_row(["ts", "loc_id"], "loc_id", "location", F.col("ts").alias("loc_ts"),
+                    when=F.col("is_visit") == 0)
+    seen = running(both, ["user_name"], ["ts", "is_visit", "visit_id", "loc_id"], {"seen": last},
+                   sized_slices(both, "ts", SLICE_ROWS)).where(F.col("is_visit") == 1)
+    cities = read_table(spark, data_dir, "user_profiles", ["name", "city"])
+    return seen.join(cities, F.col("user_name") == F.col("name"), "left").select(
+        "visit_id", "user_name", "url", "ts", "seen.loc_id", "seen.location", "seen.loc_ts", "city")
+
+
 def async_profile_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit with the visitor's stored age text, or the text 'null' without one.
 
@@ -383,3 +398,13 @@ VISIT_LOCATION_UNION_SQL = """
 SELECT 'visit' AS source, visit_id AS src_id, user_name, ts FROM page_visits
 UNION ALL
 SELECT 'location', loc_id, user_name, ts FROM user_locations"""
+
+VISIT_LAST_KNOWN_LOCATION_SQL = """
+SELECT v.visit_id, v.user_name, v.url, v.ts, l.loc_id, l.location, l.ts AS loc_ts, p.city
+FROM page_visits v
+LEFT JOIN (
+  SELECT v.visit_id, max((l.ts, l.loc_id)) AS latest
+  FROM page_visits v JOIN user_locations l ON l.user_name = v.user_name AND l.ts <= v.ts
+  GROUP BY v.visit_id) m USING (visit_id)
+LEFT JOIN user_locations l ON l.loc_id = m.latest[2]
+LEFT JOIN user_profiles p ON p.name = v.user_name"""

@@ -22,7 +22,8 @@ from rillflow.operators.changelog import apply_retractions, apply_upserts
 from rillflow.operators.windows import window_col
 
 
-def _trigger(writer, available_now: bool, every: str | None):
+def trigger(writer, available_now: bool, every: str | None):
+    """Set when micro-batches start: every so often, until the waiting input is done, or at once."""
     if every:
         return writer.trigger(processingTime=every)
     if available_now:
@@ -38,7 +39,7 @@ def append_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parq
         .option("checkpointLocation", checkpoint).outputMode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return _trigger(writer, available_now, every).start()
+    return trigger(writer, available_now, every).start()
 
 
 def write_batch_folder(batch: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
@@ -64,7 +65,7 @@ def per_batch(stream: DataFrame, outputs: Mapping[str, Callable[[DataFrame], Dat
 
     writer = stream.writeStream.foreachBatch(write).outputMode(output_mode) \
         .option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, every).start()
+    return trigger(writer, available_now, every).start()
 
 
 def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
@@ -89,7 +90,7 @@ def upsert_changes(stream: DataFrame, root: str, checkpoint: str,
 
     writer = stream.writeStream.foreachBatch(write).outputMode(output_mode) \
         .option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, every).start()
+    return trigger(writer, available_now, every).start()
 
 
 def read_upserts(spark: SparkSession, root: str, keys: Sequence[str], values: Sequence[str],
@@ -124,7 +125,7 @@ def topic_sink(stream: DataFrame, topic: str, checkpoint: str, value: Column,
         writer = out.writeStream.format("kafka") \
             .option("kafka.bootstrap.servers", kafka_servers) \
             .option("checkpointLocation", checkpoint)
-        return _trigger(writer, available_now, None).start()
+        return trigger(writer, available_now, None).start()
     return append_files(out, path, checkpoint, available_now=available_now)
 
 
@@ -145,7 +146,7 @@ def retract_changes(stream: DataFrame, root: str, checkpoint: str,
         write_batch_folder(batch, root, batch_id)
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, None).start()
+    return trigger(writer, available_now, None).start()
 
 
 def read_retracted(spark: SparkSession, root: str, row: Sequence[str],

@@ -153,3 +153,42 @@ def order_activation_stream(order_events: DataFrame, within_ms: int = 2000) -> D
     return keyed_process(events.select("order_ref", "event_id", "ts_ms", "event_ts"),
                          "order_ref", ActivationTimeout(within_ms), TIMEOUT_SCHEMA,
                          "EventTime", "event_ts")
+
+
+REMINDER_SCHEMA = "event_id long, order_ref string, kind string, ts_ms long, kind_out string, fire_ms long"
+
+
+class Reminders(StatefulProcessor):
+    """Per order: passes events on, and emits the latest one again at each due time of the
+    processing clock. A due time counts once, also when it comes again after it fired."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.latest = handle.getValueState("latest", "event_id long, kind string, ts_ms long")
+        self.due = handle.getMapState("due", "due_ms long", "seen boolean")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        latest = self.latest.get()
+        for r in rows:
+            if latest is None or r.event_id > latest[0]:
+                latest = r.event_id, r.kind, r.ts_ms
+            if r.due_ms is not None and not self.due.containsKey((r.due_ms,)):
+                self.due.updateValue((r.due_ms,), (True,))
+                self.handle.registerTimer(r.due_ms)
+            yield Row(event_id=r.event_id, order_ref=key[0], kind=r.kind, ts_ms=r.ts_ms,
+                      kind_out="pass", fire_ms=None)
+        self.latest.update(latest)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        event_id, kind, ts_ms = self.latest.get()
+        yield Row(event_id=event_id, order_ref=key[0], kind=kind, ts_ms=ts_ms, kind_out="fired",
+                  fire_ms=expiredTimerInfo.getExpiryTimeInMs())
+
+    def close(self) -> None:
+        pass
+
+
+def reminders(order_events: DataFrame) -> DataFrame:
+    """Order events with their reminders (``due_ms``) on the processing clock."""
+    events = order_events.select("event_id", "order_ref", "kind", "ts_ms", "due_ms")
+    return keyed_process(events, "order_ref", Reminders(), REMINDER_SCHEMA, "ProcessingTime")
