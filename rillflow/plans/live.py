@@ -151,11 +151,13 @@ def signal_batches_stream(spark: SparkSession, data_dir: str, run_id: str | None
 
 def reminder_timers_stream(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Order events passed on, and an order's latest event again when a reminder falls due on
-    the processing clock. Reminders that are not yet due stay in the checkpoint."""
+    the processing clock. Reminders that are not yet due wait in the checkpoint for a later run."""
     work = job_dir(spark, "reminder_timers_stream", run_id)
     use_rocksdb_state(spark)
     events = table_stream(spark, data_dir, "order_events")
-    pipelines.run(sinks.append_files(stateful.reminders(events), f"{work}/out", f"{work}/checkpoint"))
+    with pipelines.only_batches_with_data(spark):
+        query = sinks.append_files(stateful.reminders(events), f"{work}/out", f"{work}/checkpoint")
+    pipelines.run(query)
     return spark.read.parquet(f"{work}/out")
 
 

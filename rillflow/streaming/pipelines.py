@@ -9,7 +9,8 @@ input is processed. Restarting with the same work folder resumes from the checkp
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,19 @@ def run(query: StreamingQuery, timeout_s: float | None = None) -> None:
         raise query.exception()
 
 
+@contextmanager
+def only_batches_with_data(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside get no micro-batches without input. Timers on the processing
+    clock ask for another one without end, so that an available-now run would never finish."""
+    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def decode_to_table(messages: DataFrame, work: str, topic: str,
                     decode: Callable[[DataFrame], DataFrame], columns: list[str],
                     horizon: str | None = None, every: str | None = None) -> StreamingQuery:
