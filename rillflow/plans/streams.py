@@ -88,7 +88,7 @@ def streaming_category_avg_top3(spark: SparkSession, data_dir: str,
     work = job_dir(spark, "streaming_category_avg_top3", run_id)
     use_rocksdb_state(spark)
     orders = table_stream(spark, data_dir, "shop_orders")
-    pipelines.run(pipelines.ranking_upserts(stateful.category_average_ranking(orders), work))
+    pipelines.run(pipelines.ranking_upserts(orders, work))
     return sinks.read_upserts(spark, f"{work}/changes", ["category", "rank_num"],
                               ["shop_id", "avg_amount"]).select(
         "category", "rank_num", "shop_id", "avg_amount")
@@ -120,16 +120,26 @@ def visit_location_interval_join_stream(spark: SparkSession, data_dir: str,
 
 
 def keyed_user_process(spark: SparkSession, data_dir: str,
-                       run_id: str | None = None) -> DataFrame:
+                       run_id: str | None = None, max_files: int | None = None) -> DataFrame:
     """Per-order logic with value state and an event-time timer over the order events:
     the first event arms a 2 s timer, a later event within 2 s confirms the order, and the
-    timer emits the outcome once."""
-    work = job_dir(spark, "keyed_user_process", run_id)
+    timer gives the outcome once.
+
+    The watermark waits for events as late as the table's times allow, so that none is
+    dropped. The end of the input closes the orders whose timer is still pending; their
+    outcomes come from the state in the checkpoint."""
+    work, within_ms = job_dir(spark, "keyed_user_process", run_id), 2000
     use_rocksdb_state(spark)
-    events = table_stream(spark, data_dir, "order_events")
-    out = stateful.order_activation_stream(events)
+    span = read_table(spark, data_dir, "order_events", ["ts_ms"]).agg(
+        F.coalesce(F.max("ts_ms") - F.min("ts_ms"), F.lit(0))).first()[0]
+    events = table_stream(spark, data_dir, "order_events", max_files)
+    out = stateful.order_activation_stream(events, within_ms, delay=f"{span + 60_000} milliseconds")
     pipelines.run(sinks.append_files(out, f"{work}/out", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/out")
+    fired = spark.read.schema(stateful.TIMEOUT_SCHEMA).parquet(f"{work}/out")
+    state = spark.read.format("statestore").option("stateVarName", "order").load(f"{work}/checkpoint")
+    pending = state.select("key.order_ref", F.col("value.first_ts").alias("first_ts_ms"), "value.events",
+                           "value.confirmed", (F.col("value.first_ts") + within_ms).alias("fired_at_ms"))
+    return fired.unionByName(pending.join(fired.select("order_ref"), "order_ref", "left_anti"))
 
 
 # Reference SQL (DuckDB dialect) for the final ranking table of the streaming job.

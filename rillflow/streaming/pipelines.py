@@ -12,7 +12,7 @@ import hashlib
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -139,10 +139,31 @@ def visit_count_upserts(visits: DataFrame, work: str) -> StreamingQuery:
     return sinks.upsert_changes(counts, f"{work}/changes", f"{work}/checkpoint")
 
 
-def ranking_upserts(ranking: DataFrame, work: str) -> StreamingQuery:
-    """Upsert ranking rows keyed by (category, rank_num), in batch order."""
-    return sinks.upsert_changes(ranking, f"{work}/changes", f"{work}/checkpoint",
-                                output_mode="append")
+def ranking_upserts(orders: DataFrame, work: str, n: int = 3) -> StreamingQuery:
+    """The ``n`` shops of each category with the highest integer average amount, upserted by
+    (category, rank_num).
+
+    The stream keeps a sum and a count per shop. Each micro-batch ranks the categories anew in
+    which a shop changed, from the totals of all their shops, so that a shop can fall out of
+    the ranking and come back."""
+    totals = orders.groupBy("category", "shop_id").agg(
+        F.sum(F.col("amount").cast("bigint")).alias("total"), F.count("amount").alias("cnt"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, order = batch.sparkSession, F.lit(batch_id).cast("bigint").alias("_change_seq")
+        sinks.write_batch_folder(batch.select("*", order), f"{work}/totals", batch_id)
+        changed = spark.read.parquet(f"{work}/totals/batch_id={batch_id}").select(
+            F.col("category").alias("changed")).distinct()
+        shops = sinks.read_upserts(spark, f"{work}/totals", ["category", "shop_id"], ["total", "cnt"])
+        best = Window.partitionBy("category").orderBy(F.desc("avg_amount"), F.asc_nulls_last("shop_id"))
+        ranked = (shops.join(changed, F.col("category").eqNullSafe(F.col("changed")), "left_semi")
+                  .where("cnt > 0").withColumn("avg_amount", F.expr("total div cnt"))
+                  .withColumn("rank_num", F.row_number().over(best)).where(F.col("rank_num") <= n))
+        sinks.write_batch_folder(ranked.select("category", "rank_num", "shop_id", "avg_amount", order),
+                                 f"{work}/changes", batch_id)
+
+    return totals.writeStream.foreachBatch(write).outputMode("update") \
+        .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()
 
 
 def sink_table(work: str) -> str:

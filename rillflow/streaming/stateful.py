@@ -1,12 +1,10 @@
 """Stateful stream processors (``transformWithState``).
 
-``ShopTotals`` and ``CategoryRanking`` keep every shop's sum and count per category and
-upsert the category's top-n ranking by integer average after each micro-batch, so a shop
-whose average falls out of the top n and later rises again is placed correctly.
-
 ``ActivationTimeout`` is per-key logic with value state and an event-time timer: the first
 event of an order arms a timer; a later event within the bound confirms the order; the
-timer (or the end of input) emits the order's outcome once.
+timer emits the order's outcome once.
+
+``Reminders`` is the same for timers on the processing clock.
 """
 
 from __future__ import annotations
@@ -17,76 +15,6 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-RANKING_SCHEMA = "category string, rank_num int, shop_id int, avg_amount bigint"
-SHOP_TOTALS_SCHEMA = "category string, shop_id int, total long, cnt long"
-
-
-def _int_div(total: int, count: int) -> int:
-    q = abs(total) // count
-    return q if total >= 0 else -q
-
-
-class ShopTotals(StatefulProcessor):
-    """Per (category, shop): running sum and count of non-null amounts; emits the shop's
-    new totals once per micro-batch in which they changed."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.acc = handle.getValueState("acc", "total long, cnt long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        category, shop_id = key
-        total, cnt = self.acc.get() or (0, 0)
-        seen = 0
-        for r in rows:
-            if r.amount is not None:
-                total += r.amount
-                cnt += 1
-                seen += 1
-        if seen:
-            self.acc.update((total, cnt))
-            yield Row(category=category, shop_id=shop_id, total=total, cnt=cnt)
-
-    def close(self) -> None:
-        pass
-
-
-class CategoryRanking(StatefulProcessor):
-    """Per category: map shop -> (sum, count) of every shop; after each micro-batch with
-    changes, emits ranks 1..n by integer average (ties by shop id)."""
-
-    def __init__(self, n: int = 3):
-        self.n = n
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.shops = handle.getMapState("shops", "shop_id int", "total long, cnt long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        (category,) = key
-        for r in rows:
-            self.shops.updateValue((r.shop_id,), (r.total, r.cnt))
-        ranked = sorted((-_int_div(t, c), s) for (s,), (t, c) in self.shops.iterator()
-                        if c > 0)[: self.n]
-        for pos, (neg_avg, shop_id) in enumerate(ranked, start=1):
-            yield Row(category=category, rank_num=pos, shop_id=shop_id, avg_amount=-neg_avg)
-
-    def close(self) -> None:
-        pass
-
-
-def category_average_ranking(orders: DataFrame, n: int = 3) -> DataFrame:
-    """Streaming top-n shops per category by integer average amount, as upserts keyed by
-    (category, rank_num).
-
-    Two stateful stages: rows are first reduced per (category, shop), so a busy category's
-    rows are spread over its shops' tasks and only changed shop totals reach the
-    per-category ranking stage.
-    """
-    totals = orders.select("category", "shop_id", "amount").groupBy("category", "shop_id") \
-        .transformWithState(ShopTotals(), SHOP_TOTALS_SCHEMA, "Append", "None")
-    return totals.groupBy("category").transformWithState(CategoryRanking(n), RANKING_SCHEMA,
-                                                         "Append", "None")
-
-
 TIMEOUT_SCHEMA = ("order_ref string, first_ts_ms long, events long, confirmed int, "
                   "fired_at_ms long")
 
@@ -147,12 +75,14 @@ def keyed_process(events: DataFrame, key: str, processor: StatefulProcessor,
                                                   time_mode)
 
 
-def order_activation_stream(order_events: DataFrame, within_ms: int = 2000) -> DataFrame:
-    """Streaming activation timeouts over order events (event time from ``ts_ms``)."""
+def order_activation_stream(order_events: DataFrame, within_ms: int = 2000,
+                            delay: str = "0 seconds") -> DataFrame:
+    """Streaming activation timeouts over order events (event time from ``ts_ms``). Events more
+    than ``delay`` behind the newest one of earlier micro-batches are dropped."""
     events = order_events.withColumn("event_ts", F.timestamp_millis("ts_ms"))
     return keyed_process(events.select("order_ref", "event_id", "ts_ms", "event_ts"),
                          "order_ref", ActivationTimeout(within_ms), TIMEOUT_SCHEMA,
-                         "EventTime", "event_ts")
+                         "EventTime", "event_ts", delay)
 
 
 REMINDER_SCHEMA = "event_id long, order_ref string, kind string, ts_ms long, kind_out string, fire_ms long"

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import diff, duckdb_result, normalized_rows
-from rillflow.plans import live, visits
+from rillflow.plans import live, streams, visits
 from rillflow.plans.catalog import JOBS
 from rillflow.session import job_dir
 from rillflow.streaming import views
@@ -55,3 +55,11 @@ def test_changes_keep_their_order_in_small_slices(spark, data_root, monkeypatch)
     for row in visits.visit_count_retract_changelog(spark, f"{data_root}/sf0.01").collect():
         assert (row.seq, row.pos) > last.get(row.user_name, (-1, 0))
         last[row.user_name] = row.seq, row.pos
+
+
+def test_every_order_gets_one_outcome(spark, data_root, scratch):
+    for part in range(3):
+        _add_part(spark, f"{data_root}/sf0.01", scratch, "order_events", part)
+    outcomes = streams.keyed_user_process(spark, scratch, max_files=1)
+    events = spark.read.parquet(f"{scratch}/order_events.parquet").groupBy("order_ref").count()
+    assert sorted((r.order_ref, r.events) for r in outcomes.collect()) == sorted(map(tuple, events.collect()))

@@ -10,7 +10,7 @@ from rillflow.plans import topics as topic_jobs
 from rillflow.plans.trades import register_ticker
 from rillflow.sources import topics
 from rillflow.sources.tables import read_table
-from rillflow.streaming import pipelines, sinks, stateful
+from rillflow.streaming import pipelines, sinks
 from rillflow.streaming.sources import file_stream, table_stream
 from rillflow.session import use_rocksdb_state
 
@@ -118,7 +118,7 @@ def test_streaming_ranking_lets_evicted_shops_return(spark, scratch):
     schema = "category string, shop_id int, amount int"
     stream = file_stream(spark, f"{src}/*", spark.createDataFrame([], schema).schema, 1)
     work = f"{scratch}/rank"
-    pipelines.run(pipelines.ranking_upserts(stateful.category_average_ranking(stream, 2), work))
+    pipelines.run(pipelines.ranking_upserts(stream, work, 2))
     table = sinks.read_upserts(spark, f"{work}/changes", ["category", "rank_num"],
                                ["shop_id", "avg_amount"])
     got = sorted((r.category, r.rank_num, r.shop_id, r.avg_amount) for r in table.collect())
