@@ -6,6 +6,11 @@ pass over the texts marks the anchors that occur more than once in a bitmap of f
 The next pass sends the stretches around marked anchors to the task that handles the anchor;
 a mark set by chance costs time, never a result. Copies are settled where they are read, so
 that a very common passage arrives once per batch of texts and not once per text.
+
+A common line, each time in other surroundings, gives one anchor many stretches. Anchors
+with more of them than one index should hold are crowded: their stretches are parted into
+windows, and each window that is repeated goes to a task by the hash of all its units. So
+equal windows still meet, and no task gets all that stands around one line.
 """
 
 from __future__ import annotations
@@ -30,6 +35,7 @@ MARK_BITS = 28  # the bitmap has 2**28 bits, 32 MB, whatever the size of the cor
 SHARD_BITS = 20
 BUCKET_BYTES = 8 << 20  # text whose stretches a task compares at a time, on average
 MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+NONE = np.zeros(0, np.uint64)
 Stretch = tuple[int, int, int, bytes]  # document, place of its first window, windows, content
 
 
@@ -48,20 +54,30 @@ def _mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return both ^ (both >> np.uint64(29))
 
 
-def anchored(units: np.ndarray, window: int, group: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and last window of each stretch with one anchor, and the anchor's key.
-    ``units`` are hashes, at most ``CHUNK + window`` of them, and ``group`` make an anchor."""
-    count = len(units) - window + 1
-    if count <= 0:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
+def _key(hashes: np.ndarray) -> np.ndarray:
+    key = hashes * MIX[1]
+    return key ^ (key >> np.uint64(32))
+
+
+def _grouped(units: np.ndarray, group: int) -> np.ndarray:
+    """A hash of the ``group`` units from each place on."""
     hashes, done, part, step = None, 0, units, 1  # a part hashes ``step`` units, a power of two
     while True:
         if group & step:
             hashes = part if hashes is None else _mixed(hashes[:len(part) - done], part[done:])
             done += step
         if done == group:
-            break
+            return hashes
         part, step = _mixed(part[:-step], part[step:]), 2 * step
+
+
+def anchored(units: np.ndarray, window: int, group: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last window of each stretch with one anchor, and the anchor's key.
+    ``units`` are hashes, at most ``CHUNK + window`` of them, and ``group`` make an anchor."""
+    count = len(units) - window + 1
+    if count <= 0:
+        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
+    hashes = _grouped(units, group)
     place = np.uint64(2 * CHUNK - 1)
     low = (hashes & ~place) | np.arange(len(hashes), dtype=np.uint64)
     width, step = window - group + 1, 1
@@ -70,14 +86,28 @@ def anchored(units: np.ndarray, window: int, group: int) -> tuple[np.ndarray, np
         step *= 2
     anchor = (np.minimum(low[:count], low[width - step:][:count]) & place).astype(np.int64)
     first = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
-    key = hashes[anchor[first]] * MIX[1]
-    return first, np.r_[first[1:], count] - 1, key ^ (key >> np.uint64(32))
+    return first, np.r_[first[1:], count] - 1, _key(hashes[anchor[first]])
 
 
-def _chunks(units: np.ndarray, window: int, group: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _chunks(units: np.ndarray, window: int, group: int,
+            crowded: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """First and last window and key of each stretch, and whether it is a single window of a
+    crowded anchor. ``crowded`` holds the sorted marks of such anchors."""
     for at in range(0, max(len(units) - window + 1, 0), CHUNK):
-        first, last, key = anchored(units[at:at + CHUNK + window - 1], window, group)
-        yield first + at, last + at, key
+        part = units[at:at + CHUNK + window - 1]
+        first, last, key = anchored(part, window, group)
+        single = np.zeros(len(first), bool)
+        if len(crowded):
+            mark = key >> np.uint64(64 - MARK_BITS)
+            full = crowded[np.minimum(np.searchsorted(crowded, mark), len(crowded) - 1)] == mark
+            if full.any():
+                places = np.flatnonzero(np.repeat(full, last - first + 1))
+                first, last = np.r_[first[~full], places], np.r_[last[~full], places]
+                key = np.r_[key[~full], _key(_grouped(part, window)[places])]
+                order = np.argsort(first)
+                single = order >= len(first) - len(places)
+                first, last, key = first[order], last[order], key[order]
+        yield first + at, last + at, key, single
 
 
 def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, bytes]]]:
@@ -94,45 +124,64 @@ def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int,
         yield sorted(held)
 
 
-def mark_repeated(texts: DataFrame, hashed: Callable[[bytes], np.ndarray], window: int, group: int) -> np.ndarray:
-    """Bitmap of the anchors that occur twice or more."""
+def mark_repeated(texts: DataFrame, hashed: Callable[[bytes], np.ndarray], window: int, group: int, most: int,
+                  crowded: np.ndarray = NONE) -> tuple[np.ndarray, np.ndarray]:
+    """Bitmap of the anchors that occur twice or more, and the sorted marks of those with more
+    than ``most`` stretches. With ``crowded``, the same for the single windows of these anchors."""
+    rest = np.uint64(64 - MARK_BITS)
+
+    def marked(text: bytes) -> Iterator[np.ndarray]:
+        """Marks, each followed by bits that tell the stretches of an anchor apart."""
+        units = hashed(text)
+        total = np.r_[np.uint64(0), np.cumsum(units, dtype=np.uint64)]
+        for first, last, key, single in _chunks(units, window, group, crowded):
+            if len(crowded):
+                first, last, key = first[single], last[single], key[single]
+            yield (key >> rest << rest) | (total[last + window] - total[first] >> np.uint64(MARK_BITS))
+
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs in _text_batches(batches):
-            keys = [key for _, text in docs for _, _, key in _chunks(hashed(text), window, group)]
-            mark = np.sort(np.concatenate([np.zeros(0, np.uint64), *keys]) >> np.uint64(64 - MARK_BITS))
-            mark = mark[np.r_[True, True, mark[2:] != mark[:-2]][:len(mark)]].astype(np.uint32)  # twice is enough
+            found = np.sort(np.concatenate([NONE, *(part for _, text in docs for part in marked(text))]))
+            mark = found >> rest
+            sent = np.r_[True, True, mark[2:] != mark[:-2]][:len(mark)]  # copies count twice at most
+            sent[1:] |= found[1:] != found[:-1]
+            mark = mark[sent].astype(np.uint32)
             cuts = np.searchsorted(mark, np.arange(1, 1 << (MARK_BITS - SHARD_BITS)) << SHARD_BITS)
             shards = [(i, part.tobytes()) for i, part in enumerate(np.split(mark, cuts)) if len(part)]
             yield pa.RecordBatch.from_arrays([pa.array([s[0] for s in shards], pa.int32()),
                                               pa.array([s[1] for s in shards], pa.binary())], ["shard", "marks"])
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, seen = None, np.zeros(1 << SHARD_BITS, np.uint8)
+        shard, seen = None, np.zeros(1 << SHARD_BITS, np.uint32)
 
         def row() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array(
-                [np.packbits(seen > 1, bitorder="little").tobytes()], pa.binary())], ["shard", "marks"])
+            full = np.flatnonzero(seen > most + 2 * seen.mean()) + (shard << SHARD_BITS)  # the mean comes by chance
+            bits = np.packbits(seen > 1, bitorder="little")
+            return pa.RecordBatch.from_arrays(
+                [pa.array([shard], pa.int32()), pa.array([bits.tobytes()], pa.binary()),
+                 pa.array([full.astype(np.uint64).tobytes()], pa.binary())], ["shard", "marks", "crowded"])
 
         for batch in batches:
             for now, marks in zip(*(c.to_pylist() for c in batch.columns)):
                 if now != shard:
                     if shard is not None:
                         yield row()
-                    shard, seen = now, np.zeros(1 << SHARD_BITS, np.uint8)
+                    shard, seen = now, np.zeros(1 << SHARD_BITS, np.uint32)
                 mark = np.frombuffer(marks, np.uint32) & np.uint32((1 << SHARD_BITS) - 1)
-                twice = mark[1:][mark[1:] == mark[:-1]]
-                seen[mark] = np.minimum(seen[mark] + 1, 2)
-                seen[twice] = 2
+                first = np.flatnonzero(np.r_[True, mark[1:] != mark[:-1]])
+                seen[mark[first]] += np.diff(np.r_[first, len(mark)]).astype(np.uint32)
         if shard is not None:
             yield row()
 
     kind = "shard int, marks binary"
     shards = (texts.mapInArrow(anchors, kind).repartition("shard").sortWithinPartitions("shard")
-              .mapInArrow(repeated, kind))
+              .mapInArrow(repeated, kind + ", crowded binary"))
     marks = np.zeros((1 << (MARK_BITS - SHARD_BITS), 1 << (SHARD_BITS - 3)), np.uint8)
-    for shard, bits in shards.toLocalIterator():
+    many = [NONE]
+    for shard, bits, full in shards.toLocalIterator():
         marks[shard] = np.frombuffer(bits, np.uint8)
-    return marks.ravel()
+        many.append(np.frombuffer(full, np.uint64))
+    return marks.ravel(), np.sort(np.concatenate(many))
 
 
 def _runs(repeated: np.ndarray, window: int) -> list[tuple[int, int]]:
@@ -166,7 +215,11 @@ def repeated_spans(docs: DataFrame, window: int, group: int, hashed: Callable[[b
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    marks = texts.sparkSession.sparkContext.broadcast(mark_repeated(texts, hashed, window, group))
+    most = index().capacity // (window - group + 1)  # stretches whose windows fill an index
+    bitmap, crowded = mark_repeated(texts, hashed, window, group, most)
+    if len(crowded):
+        bitmap |= mark_repeated(texts, hashed, window, group, most, crowded)[0]
+    marks = texts.sparkSession.sparkContext.broadcast(bitmap)
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
 
@@ -179,7 +232,7 @@ def repeated_spans(docs: DataFrame, window: int, group: int, hashed: Callable[[b
             found: dict[int, list[tuple]] = defaultdict(list)
             for doc_id, text in docs:
                 cut, settled = content(text), []
-                for first, last, key in _chunks(hashed(text), window, group):
+                for first, last, key, _ in _chunks(hashed(text), window, group, crowded):
                     mark = key >> np.uint64(64 - MARK_BITS)
                     marked = np.flatnonzero(marks.value[mark >> np.uint64(3)] >> (mark & np.uint64(7)).astype(np.uint8) & 1)
                     for a, b, k in zip(first[marked].tolist(), last[marked].tolist(), key[marked].tolist()):

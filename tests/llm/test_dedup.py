@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from rillflow.llm import simhash
+from rillflow.llm import simhash, substring_dedup, suffix_dedup
 from rillflow.llm.components import connected_components
 from rillflow.llm.exact_dedup import duplicate_groups
 from rillflow.llm.substring_dedup import remove_repeated_words
@@ -109,9 +109,9 @@ def test_components_of_a_long_chain(spark):
     assert found == {(i, 0) for i in range(41)} | {(98, 98), (99, 98)}
 
 
-def _without_repeats(units_of, window, within):
+def _without_repeats(units_of, window, within, docs=DOCS):
     seen, kept = set(), {}
-    for doc_id, text in sorted(DOCS):
+    for doc_id, text in sorted(docs):
         units = units_of((text or "").encode())
         gone, own = [False] * len(units), set()
         for i in range(len(units) - window + 1):
@@ -143,6 +143,29 @@ def test_repeated_word_sequences_go_from_later_places(docs):
             assert (row.n_words, row.n_removed, row.kept.encode().split()) == expected[row.doc_id]
 
 
+@pytest.mark.parametrize(("module", "name", "remove", "units_of", "window", "within"), [
+    (suffix_dedup, "SuffixLevels", remove_repeated_bytes, bytes, 50, False),
+    (substring_dedup, "SuffixAutomaton", remove_repeated_words, bytes.split, 20, True)])
+def test_a_common_line_does_not_meet_in_one_index(spark, monkeypatch, module, name, remove, units_of, window, within):
+    """A line that stands in all documents, each time in other surroundings (made up)."""
+    class Small(getattr(module, name)):
+        capacity = 1000
+
+        def add(self, stretches):
+            assert sum(s[2] for s in stretches) <= 3 * self.capacity
+            return super().add(stretches)
+
+    monkeypatch.setattr(module, name, Small)
+    line = _prose(21)
+    texts = [(i, f"{_prose(25)} {line} {_prose(25)}") for i in range(600)]
+    expected = _without_repeats(units_of, window, within, texts)
+    rows = remove(spark.createDataFrame(texts, "doc_id long, text string").repartition(6)).collect()
+    assert len(rows) == 600 and sum(r.n_removed > 0 for r in rows) == 599
+    for row in rows:
+        kept = row.kept if isinstance(row.kept, (bytes, bytearray)) else row.kept.encode()
+        assert (row[1], row.n_removed, list(units_of(bytes(kept)))) == expected[row.doc_id]
+
+
 def test_empty_tables(no_docs):
     for found in (duplicate_groups, simhash.near_duplicates, remove_repeated_bytes, remove_repeated_words):
         assert found(no_docs).count() == 0
