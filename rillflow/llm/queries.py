@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from rillflow.llm import (
     bpe,
     chat,
+    divergence,
     exact_dedup,
     packing,
     pii,
+    sharding,
     simhash,
     substring_dedup,
     suffix_dedup,
@@ -113,3 +115,14 @@ def duplicate_documents(spark: SparkSession, data: str) -> DataFrame:
     """The document that stays for every document, among those with the same text."""
     return exact_dedup.duplicate_groups(_table(spark, data, "documents")).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def documents_in_shards(spark: SparkSession, data: str) -> DataFrame:
+    """Every document's place in one of 16 shards, and the shard it would have among 17."""
+    return sharding.assign_shards(_table(spark, data, "documents"), 16).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def source_differences(spark: SparkSession, data: str) -> DataFrame:
+    """How the sources of each language differ in their words, and the words that mark a source."""
+    return divergence.source_divergence(_table(spark, data, "documents"))
