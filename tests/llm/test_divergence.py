@@ -1,5 +1,6 @@
 """Differences between sources against a direct sum over all terms."""
 
+import itertools
 import random
 import re
 from collections import Counter, defaultdict
@@ -75,8 +76,8 @@ def test_bitmaps_give_the_sum_over_terms(monkeypatch, cells):
     group, term = np.nonzero(counts)
     found = divergence.pair_differences(group, term, counts[group, term], 199, counts.sum(1), 199)
     share = 1 + 10**9 * (counts + 2) // (counts.sum(1, keepdims=True) + 2 * 199)
-    for a in range(6):
-        assert found[a].tolist() == [((share[a] - q) ** 2 // (share[a] + q)).sum() for q in share]
+    for a, b in itertools.permutations(range(6), 2):
+        assert found[a, b] == ((share[a] - share[b]) ** 2 // (share[a] + share[b])).sum()
 
 
 def test_long_texts_are_split_between_terms(monkeypatch):
