@@ -18,12 +18,12 @@ from rillflow.sources.topics import MESSAGE_SCHEMA
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None, glob: str | None = None,
-                fmt: str = "parquet") -> DataFrame:
+                fmt: str = "parquet", options: Mapping[str, str] | None = None) -> DataFrame:
     """Rows of the files under ``path`` as a stream with a fixed schema.
 
     Each new file is read once; the query's checkpoint remembers which files are done.
     """
-    reader = spark.readStream.schema(schema).format(fmt)
+    reader = spark.readStream.schema(schema).format(fmt).options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if glob:
@@ -40,7 +40,8 @@ def topic_stream(spark: SparkSession, source: str, topics: Sequence[str] | None
 
     With ``fmt="kafka"``, ``source`` is the bootstrap server list; the first run starts at
     ``starting`` ('earliest' or 'latest') and later runs at the offsets committed in the
-    checkpoint. Otherwise ``source`` is a folder of topic dumps.
+    checkpoint. Otherwise ``source`` is a folder of topic dumps. ``options`` are those of the
+    Kafka or file reader.
     """
     if fmt == "kafka":
         reader = spark.readStream.format("kafka") \
@@ -53,7 +54,7 @@ def topic_stream(spark: SparkSession, source: str, topics: Sequence[str] | None
         return raw.select("topic", F.col("partition").alias("msg_partition"),
                           F.col("offset").alias("msg_offset"), F.col("key").alias("msg_key"),
                           F.col("value").alias("msg_value"), F.col("timestamp").alias("msg_ts"))
-    df = file_stream(spark, source, MESSAGE_SCHEMA, max_files_per_trigger, glob)
+    df = file_stream(spark, source, MESSAGE_SCHEMA, max_files_per_trigger, glob, options=options)
     if topics:
         df = df.where(F.col("topic").isin(list(topics)))
     return df
