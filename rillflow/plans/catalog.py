@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillflow.plans import cells, live, order_events, orders, streams, topics, trades, visits
+from rillflow.plans import cells, continuous, live, order_events, orders, streams, topics, trades, visits
 
 
 class Job(NamedTuple):
@@ -200,4 +200,17 @@ JOBS: dict[str, Job] = {
     "report_lateness_hourly": Job(cells.report_lateness_hourly, cells.REPORT_LATENESS_HOURLY_SQL, _C),
     "visit_last_known_location": Job(visits.visit_last_known_location, visits.VISIT_LAST_KNOWN_LOCATION_SQL, ("page_visits", "user_locations", "user_profiles")),
     "signal_topic_quarantine": Job(topics.signal_topic_quarantine, None, _T),
+    # streams that keep windows, counts and clocks
+    "readings_stream_window_sums": Job(continuous.readings_stream_window_sums, continuous.READINGS_STREAM_WINDOW_SUMS_SQL, _T),
+    "subscriber_window_firings_stream": Job(continuous.subscriber_window_firings_stream,
+                                            continuous.SUBSCRIBER_WINDOW_FIRINGS_SQL, _C),
+    "smallest_orders_changes_stream": Job(continuous.smallest_orders_changes_stream,
+                                          continuous.SMALLEST_ORDERS_CHANGES_SQL, _O),
+    "area_upload_batches_stream": Job(continuous.area_upload_batches_stream, None, _C),
+    "silent_areas_stream": Job(continuous.silent_areas_stream, continuous.SILENT_AREAS_SQL, _C),
+    "subscriber_position_table": Job(continuous.subscriber_position_table, continuous.SUBSCRIBER_POSITION_SQL, _C),
+    "price_feeds_compare_stream": Job(continuous.price_feeds_compare_stream, continuous.PRICE_FEEDS_COMPARE_SQL,
+                                      ("topic_messages", "ticks")),
+    "city_traffic_stream": Job(continuous.city_traffic_stream, continuous.CITY_TRAFFIC_SQL, ("page_visits", "user_profiles")),
+    "contact_tracing_stream": Job(continuous.contact_tracing_stream, continuous.CONTACT_TRACING_SQL, _C),
 }

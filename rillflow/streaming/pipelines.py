@@ -246,7 +246,8 @@ def readings_window_sums(messages: DataFrame, work: str, size_s: int = 5,
                            f"{work}/checkpoint")
 
 
-def reading_sums_by_window(messages: DataFrame, work: str, size_s: int = 5, delay_s: int = 5) -> StreamingQuery:
+def reading_sums_by_window(messages: DataFrame, work: str, size_s: int = 5, delay_s: int = 5,
+                           available_now: bool = True) -> StreamingQuery:
     """Readings summed and counted per k and event-time window, appended to ``work/sums`` once
     the watermark has passed the window. It moves between micro-batches, and a reading is
     dropped when the watermark of the micro-batch before its own had passed its window."""
@@ -254,7 +255,8 @@ def reading_sums_by_window(messages: DataFrame, work: str, size_s: int = 5, dela
     sums = (topics.decode_readings(records).where("valid").withWatermark("row_time", f"{delay_s} seconds")
             .groupBy("k", F.window("row_time", f"{size_s} seconds").alias("w"))
             .agg(F.sum(F.col("v").cast("bigint")).alias("s"), F.count(F.lit(1)).alias("n")))
-    return sinks.append_files(sums.select("k", F.col("w.start").alias("w_start"), "s", "n"), f"{work}/sums", f"{work}/checkpoint")
+    return sinks.append_files(sums.select("k", F.col("w.start").alias("w_start"), "s", "n"), f"{work}/sums",
+                              f"{work}/checkpoint", available_now=available_now)
 
 
 def readings_quarantine_stream(messages: DataFrame, work: str,
