@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from rillflow.session import job_dir, use_rocksdb_state
 from rillflow.sources import topics
 from rillflow.sources.tables import read_table
-from rillflow.streaming import pipelines, sinks, stateful
-from rillflow.streaming.sources import table_stream
+from rillflow.streaming import levels, pipelines, sinks, stateful
+from rillflow.streaming.sources import file_stream, table_stream
+
+FAR_FUTURE_MS = 253_000_000_000_000  # in the year 9987
 
 
 def _messages(spark, data_dir, max_files=None):
@@ -69,7 +71,7 @@ def word_count_stream_upsert(spark: SparkSession, data_dir: str,
     """Streaming word totals kept as an upserted keyed table."""
     work = job_dir(spark, "word_count_stream_upsert", run_id)
     pipelines.run(pipelines.word_count_upserts(_messages(spark, data_dir), work))
-    return sinks.read_upserts(spark, f"{work}/changes", ["word"], ["frequency", "n"])
+    return levels.read_upsert_table(spark, work, ["word"], "word string, frequency long, n long")
 
 
 def visit_count_upsert_table_stream(spark: SparkSession, data_dir: str,
@@ -78,7 +80,7 @@ def visit_count_upsert_table_stream(spark: SparkSession, data_dir: str,
     work = job_dir(spark, "visit_count_upsert_table", run_id)
     visits = table_stream(spark, data_dir, "page_visits")
     pipelines.run(pipelines.visit_count_upserts(visits, work))
-    return sinks.read_upserts(spark, f"{work}/changes", ["user_name"], ["cnt", "last_seq"])
+    return levels.read_upsert_table(spark, work, ["user_name"], "user_name string, cnt long, last_seq long")
 
 
 def streaming_category_avg_top3(spark: SparkSession, data_dir: str,
@@ -89,9 +91,8 @@ def streaming_category_avg_top3(spark: SparkSession, data_dir: str,
     use_rocksdb_state(spark)
     orders = table_stream(spark, data_dir, "shop_orders")
     pipelines.run(pipelines.ranking_upserts(orders, work))
-    return sinks.read_upserts(spark, f"{work}/changes", ["category", "rank_num"],
-                              ["shop_id", "avg_amount"]).select(
-        "category", "rank_num", "shop_id", "avg_amount")
+    return levels.read_upsert_table(spark, work, ["category", "rank_num"],
+                                    "category string, rank_num int, shop_id int, avg_amount long")
 
 
 def declared_readings_insert_select(spark: SparkSession, data_dir: str,
@@ -116,7 +117,7 @@ def visit_location_interval_join_stream(spark: SparkSession, data_dir: str,
         F.coalesce(F.unix_seconds(F.max("ts")) - F.unix_seconds(F.min("ts")), F.lit(0))).first()[0]
     use_rocksdb_state(spark)
     pipelines.run(pipelines.interval_join_pairs(visits, locations, work, delay=f"{span + 60} seconds"))
-    return spark.read.parquet(f"{work}/pairs")
+    return spark.read.parquet(f"{work}/pairs").drop("topic", "key", "value")
 
 
 def keyed_user_process(spark: SparkSession, data_dir: str,
@@ -125,21 +126,26 @@ def keyed_user_process(spark: SparkSession, data_dir: str,
     the first event arms a 2 s timer, a later event within 2 s confirms the order, and the
     timer gives the outcome once.
 
-    The watermark waits for events as late as the table's times allow, so that none is
-    dropped. The end of the input closes the orders whose timer is still pending; their
-    outcomes come from the state in the checkpoint."""
-    work, within_ms = job_dir(spark, "keyed_user_process", run_id), 2000
+    The watermark waits for events as late as the table's times allow, so that none is dropped.
+    Then a closing event from the far future ends the input: the watermark passes all timers,
+    and they fire. Events that are stored after that are too late for this run's folder."""
+    work = job_dir(spark, "keyed_user_process", run_id)
     use_rocksdb_state(spark)
-    span = read_table(spark, data_dir, "order_events", ["ts_ms"]).agg(
-        F.coalesce(F.max("ts_ms") - F.min("ts_ms"), F.lit(0))).first()[0]
-    events = table_stream(spark, data_dir, "order_events", max_files)
-    out = stateful.order_activation_stream(events, within_ms, delay=f"{span + 60_000} milliseconds")
-    pipelines.run(sinks.append_files(out, f"{work}/out", f"{work}/checkpoint"))
-    fired = spark.read.schema(stateful.TIMEOUT_SCHEMA).parquet(f"{work}/out")
-    state = spark.read.format("statestore").option("stateVarName", "order").load(f"{work}/checkpoint")
-    pending = state.select("key.order_ref", F.col("value.first_ts").alias("first_ts_ms"), "value.events",
-                           "value.confirmed", (F.col("value.first_ts") + within_ms).alias("fired_at_ms"))
-    return fired.unionByName(pending.join(fired.select("order_ref"), "order_ref", "left_anti"))
+    stored = read_table(spark, data_dir, "order_events", ["order_ref", "event_id", "ts_ms"])
+    span = stored.agg(F.coalesce(F.max("ts_ms") - F.min("ts_ms"), F.lit(0))).first()[0]
+    nothing = spark.createDataFrame([], stored.schema)
+    nothing.write.mode("append").parquet(f"{work}/end")
+    events = table_stream(spark, data_dir, "order_events", max_files).select(stored.columns)
+    out = stateful.order_activation_stream(events.unionByName(file_stream(spark, f"{work}/end", stored.schema)), 2000,
+                                           delay=f"{span + 60_000} milliseconds")
+
+    def run() -> None:
+        pipelines.run(sinks.append_files(out, f"{work}/out", f"{work}/checkpoint"))
+
+    run()
+    spark.createDataFrame([(None, None, FAR_FUTURE_MS)], stored.schema).write.mode("append").parquet(f"{work}/end")
+    run()
+    return spark.read.schema(stateful.TIMEOUT_SCHEMA).parquet(f"{work}/out")
 
 
 # Reference SQL (DuckDB dialect) for the final ranking table of the streaming job.

@@ -76,16 +76,21 @@ def upsert_table(stream: DataFrame, work: str, keys: Sequence[str], seq: Column
     return trigger(writer, available_now, every).start()
 
 
+def table_after(spark: SparkSession, root: str, batches: int, merge: Merge, schema: str) -> DataFrame:
+    """The table at ``root`` as the first ``batches`` micro-batches left it."""
+    levels = [_level(root, i) for i in range(batches.bit_length()) if batches >> i & 1]
+    if not levels:
+        return spark.createDataFrame([], schema)
+    return merge(spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*levels))
+
+
 def read_levels(spark: SparkSession, work: str, merge: Merge, schema: str) -> DataFrame:
     """The table under ``work`` after its newest finished micro-batch; empty before the first."""
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{work}/checkpoint/commits")
     files = path.getFileSystem(spark._jsc.hadoopConfiguration())
     done = [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
     batches = max((int(name) + 1 for name in done if name.isdigit()), default=0)
-    levels = [_level(f"{work}/table", i) for i in range(batches.bit_length()) if batches >> i & 1]
-    if not levels:
-        return spark.createDataFrame([], schema)
-    return merge(spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*levels))
+    return table_after(spark, f"{work}/table", batches, merge, schema)
 
 
 def read_upsert_table(spark: SparkSession, work: str, keys: Sequence[str], schema: str, deleted: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rillflow.sources import topics
-from rillflow.streaming import sinks
+from rillflow.streaming import levels, sinks
 from rillflow.streaming.sources import dedupe_records
 
 
@@ -102,8 +102,7 @@ def fan_out_signals(messages: DataFrame, work: str, sinks_: list[str], lac: str
 
 
 def signals_to_topic(messages: DataFrame, work: str, lac: str = "5",
-                     horizon: str | None = None, kafka_servers: str | None = None
-                     ) -> StreamingQuery:
+                     horizon: str | None = None) -> StreamingQuery:
     """Decoded cell signals outside area ``lac`` published pipe-separated with a carriage
     return; malformed values go to the quarantine in the same micro-batch."""
     recs = dedupe_records(messages.where(F.col("topic") == topics.SIGNALS_TOPIC), horizon)
@@ -129,14 +128,14 @@ def word_count_upserts(messages: DataFrame, work: str, horizon: str | None = Non
     good = topics.decode_words(recs).where(F.col("valid"))
     counts = good.groupBy("word").agg(F.sum(F.col("frequency").cast("bigint")).alias("frequency"),
                                       F.count(F.lit(1)).alias("n"))
-    return sinks.upsert_changes(counts, f"{work}/changes", f"{work}/checkpoint")
+    return levels.upsert_table(counts, work, ["word"])
 
 
 def visit_count_upserts(visits: DataFrame, work: str) -> StreamingQuery:
     """Per-user visit URL counts and last visit id, upserted into a keyed table."""
     counts = visits.groupBy("user_name").agg(F.count("url").alias("cnt"),
                                              F.max("visit_id").alias("last_seq"))
-    return sinks.upsert_changes(counts, f"{work}/changes", f"{work}/checkpoint")
+    return levels.upsert_table(counts, work, ["user_name"])
 
 
 def ranking_upserts(orders: DataFrame, work: str, n: int = 3) -> StreamingQuery:
@@ -149,18 +148,22 @@ def ranking_upserts(orders: DataFrame, work: str, n: int = 3) -> StreamingQuery:
     totals = orders.groupBy("category", "shop_id").agg(
         F.sum(F.col("amount").cast("bigint")).alias("total"), F.count("amount").alias("cnt"))
 
+    shop, newest = ["category", "shop_id"], levels.newest
+    stored = f"category string, shop_id {orders.schema['shop_id'].dataType.simpleString()}, total long, cnt long, _change_seq long"
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark, order = batch.sparkSession, F.lit(batch_id).cast("bigint").alias("_change_seq")
-        sinks.write_batch_folder(batch.select("*", order), f"{work}/totals", batch_id)
-        changed = spark.read.parquet(f"{work}/totals/batch_id={batch_id}").select(
-            F.col("category").alias("changed")).distinct()
-        shops = sinks.read_upserts(spark, f"{work}/totals", ["category", "shop_id"], ["total", "cnt"])
+        order = F.lit(batch_id).cast("bigint").alias("_change_seq")
+        changed = batch.select("*", order).persist()
+        levels.merge_batch(changed, f"{work}/totals", batch_id, newest(shop, ["_change_seq"]))
+        shops = levels.table_after(batch.sparkSession, f"{work}/totals", batch_id + 1, newest(shop, ["_change_seq"]), stored)
         best = Window.partitionBy("category").orderBy(F.desc("avg_amount"), F.asc_nulls_last("shop_id"))
-        ranked = (shops.join(changed, F.col("category").eqNullSafe(F.col("changed")), "left_semi")
+        touched = changed.select(F.col("category").alias("changed")).distinct()
+        ranked = (shops.join(touched, F.col("category").eqNullSafe(F.col("changed")), "left_semi")
                   .where("cnt > 0").withColumn("avg_amount", F.expr("total div cnt"))
                   .withColumn("rank_num", F.row_number().over(best)).where(F.col("rank_num") <= n))
-        sinks.write_batch_folder(ranked.select("category", "rank_num", "shop_id", "avg_amount", order),
-                                 f"{work}/changes", batch_id)
+        levels.merge_batch(ranked.select("category", "rank_num", "shop_id", "avg_amount", order), f"{work}/table", batch_id,
+                           newest(["category", "rank_num"], ["_change_seq"]))
+        changed.unpersist()
 
     return totals.writeStream.foreachBatch(write).outputMode("update") \
         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()
@@ -191,11 +194,13 @@ def insert_select(spark: SparkSession, source: DataFrame, work: str, min_k: int
 
 
 def interval_join_pairs(visits: DataFrame, locations: DataFrame, work: str,
-                        bound_s: int = 5, delay: str | None = None) -> StreamingQuery:
+                        bound_s: int = 5, delay: str | None = None,
+                        kafka_servers: str | None = None) -> StreamingQuery:
     """Stream-stream interval join of visits and location reports of the same user
     within ±``bound_s``. With ``delay`` both sides carry watermarks, so that join state is
     evicted once no row that is at most so late can match; later rows find no partner.
-    Without it every row is kept and no pair is lost. Pairs are appended exactly once to ``work/pairs``."""
+    Without it every row is kept and no pair is lost. Pairs are published once each as messages
+    keyed by user, to ``work/pairs`` or, with ``kafka_servers``, to Kafka."""
     # A time slice joins the key, as in the batch interval join, so a busy user's join
     # state is split by slice; each visit looks at the slices its interval touches.
     width = 2 * bound_s * 1_000_000
@@ -213,7 +218,8 @@ def interval_join_pairs(visits: DataFrame, locations: DataFrame, work: str,
         F.col("v.user_name").alias("user_name"), F.col("v.url").alias("url"),
         F.col("l.location").alias("location"), F.col("v.ts").alias("visit_ts"),
         F.col("l.ts").alias("loc_ts"))
-    return sinks.append_files(pairs, f"{work}/pairs", f"{work}/checkpoint")
+    return sinks.topic_sink(pairs, "visit-locations", f"{work}/checkpoint", F.to_json(F.struct(*pairs.columns)),
+                            F.col("user_name"), f"{work}/pairs", kafka_servers, pairs.columns)
 
 
 def readings_window_sums(messages: DataFrame, work: str, size_s: int = 5,

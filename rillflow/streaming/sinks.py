@@ -5,8 +5,6 @@
   ``batch_id=N`` in overwrite mode, so a batch replayed after a failure replaces, never
   duplicates, its output. Several outputs (main and quarantine, two topics) are written
   from one cached batch.
-- ``upsert_changes`` / ``read_upserts``: a keyed table kept as per-batch change folders and
-  read as the last change per key (merge on read); deletes remove the key.
 - ``topic_sink``: broker-shaped output (``key, value, topic``) to Kafka or to files.
 """
 
@@ -18,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rillflow.operators.changelog import apply_retractions, apply_upserts
+from rillflow.operators.changelog import apply_retractions
 from rillflow.operators.windows import window_col
 
 
@@ -76,37 +74,6 @@ def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
     return reader.parquet(root)
 
 
-def upsert_changes(stream: DataFrame, root: str, checkpoint: str,
-                   seq: Column | None = None, output_mode: str = "update",
-                   available_now: bool = True, every: str | None = None) -> StreamingQuery:
-    """Record keyed changes per micro-batch; the change order is ``seq`` or the batch id.
-
-    Replaying a batch rewrites the same folder with the same changes, so the table read
-    by ``read_upserts`` does not change: the merge is idempotent per batch.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        order = seq if seq is not None else F.lit(batch_id).cast("bigint")
-        write_batch_folder(batch.withColumn("_change_seq", order), root, batch_id)
-
-    writer = stream.writeStream.foreachBatch(write).outputMode(output_mode) \
-        .option("checkpointLocation", checkpoint)
-    return trigger(writer, available_now, every).start()
-
-
-def read_upserts(spark: SparkSession, root: str, keys: Sequence[str], values: Sequence[str],
-                 is_delete: str | None = None) -> DataFrame:
-    """The keyed table: each key's latest change, without keys whose latest is a delete."""
-    changes = spark.read.parquet(root)
-    delete_col = is_delete or "_no_delete"
-    if is_delete is None:
-        changes = changes.withColumn(delete_col, F.lit(False))
-    # The change order decides, whenever a change was delivered; replays repeat it.
-    order = F.struct(F.col("_change_seq"), F.col("batch_id").cast("bigint").alias("b"))
-    changes = changes.withColumn("_order", order)
-    table = apply_upserts(changes, keys, "_order", delete_col, values)
-    return table.drop("_order")
-
-
 def topic_sink(stream: DataFrame, topic: str, checkpoint: str, value: Column,
                key: Column | None = None, path: str | None = None,
                kafka_servers: str | None = None, extra: Sequence[str] = (),
@@ -120,13 +87,12 @@ def topic_sink(stream: DataFrame, topic: str, checkpoint: str, value: Column,
     cols = [F.lit(topic).alias("topic"),
             (key.cast("binary") if key is not None else F.lit(None).cast("binary")).alias("key"),
             value.cast("binary").alias("value")]
-    out = stream.select(*cols, *extra)
     if kafka_servers:
-        writer = out.writeStream.format("kafka") \
+        writer = stream.select(*cols).writeStream.format("kafka") \
             .option("kafka.bootstrap.servers", kafka_servers) \
             .option("checkpointLocation", checkpoint)
         return trigger(writer, available_now, None).start()
-    return append_files(out, path, checkpoint, available_now=available_now)
+    return append_files(stream.select(*cols, *extra), path, checkpoint, available_now=available_now)
 
 
 def write_window_batches(df: DataFrame, ts: str, size_s: float, path: str,

@@ -1,6 +1,7 @@
 """Lookup enrichment, message encoding, co-group functions, once-per-task setup, side
 outputs and quarantines."""
 
+import itertools
 import time
 
 import pandas as pd
@@ -32,6 +33,22 @@ def test_async_lookup_keeps_every_row(spark):
         assert got[i] == expected
 
 
+def test_no_more_lookups_run_than_allowed(spark, scratch):
+    def slow_lookup(key):
+        # A made-up service that notes when each call starts and ends; some never answer in time.
+        with open(f"{scratch}/calls", "a") as calls:
+            calls.write("+")
+        time.sleep(0.4 if key % 3 else 0.02)
+        with open(f"{scratch}/calls", "a") as calls:
+            calls.write("-")
+        return str(key)
+
+    rows = async_lookup(spark.range(24).coalesce(1), "id", slow_lookup, "v", capacity=4, timeout_s=0.2).collect()
+    running = list(itertools.accumulate(1 if c == "+" else -1 for c in open(f"{scratch}/calls").read()))
+    assert max(running) <= 4 and len(rows) == 24
+    assert all(r.v == ("null" if r.id % 3 else str(r.id)) or r.v == "null" for r in rows)
+
+
 def test_csv_encoding_and_keyed_messages(spark):
     df = spark.createDataFrame([("a", 1, 'say "hi"'), ("b", None, "x,y")],
                                "k string, n int, t string")

@@ -10,7 +10,7 @@ from rillflow.plans import topics as topic_jobs
 from rillflow.plans.trades import register_ticker
 from rillflow.sources import topics
 from rillflow.sources.tables import read_table
-from rillflow.streaming import pipelines, sinks
+from rillflow.streaming import levels, pipelines, sinks
 from rillflow.streaming.sources import file_stream, table_stream
 from rillflow.session import use_rocksdb_state
 
@@ -77,17 +77,6 @@ def test_word_increments_exactly_once_across_restart(spark, data_root, scratch):
     assert _rows(out, cols) == _rows(expected, cols)
 
 
-def test_upserts_are_idempotent_per_batch(spark, scratch):
-    changes = spark.createDataFrame([("a", 1, 1), ("b", 2, 2), ("a", 3, 3)],
-                                    "k string, v long, seq long")
-    root = f"{scratch}/changes"
-    for batch_id in (0, 1, 1):
-        part = changes.where(F.col("seq") <= batch_id + 1) if batch_id == 0 else changes
-        sinks.write_batch_folder(part.withColumn("_change_seq", F.col("seq")), root, batch_id)
-    table = sinks.read_upserts(spark, root, ["k"], ["v"])
-    assert sorted((r.k, r.v) for r in table.collect()) == [("a", 3), ("b", 2)]
-
-
 def test_retract_sink_folds_to_counts(spark, data_root, scratch):
     visits = read_table(spark, f"{data_root}/sf0.001", "page_visits")
     changes = retract_changelog(visits, ["user_name"], "visit_id", "url")
@@ -119,8 +108,8 @@ def test_streaming_ranking_lets_evicted_shops_return(spark, scratch):
     stream = file_stream(spark, f"{src}/*", spark.createDataFrame([], schema).schema, 1)
     work = f"{scratch}/rank"
     pipelines.run(pipelines.ranking_upserts(stream, work, 2))
-    table = sinks.read_upserts(spark, f"{work}/changes", ["category", "rank_num"],
-                               ["shop_id", "avg_amount"])
+    table = levels.read_upsert_table(spark, work, ["category", "rank_num"],
+                                     "category string, rank_num int, shop_id int, avg_amount long")
     got = sorted((r.category, r.rank_num, r.shop_id, r.avg_amount) for r in table.collect())
     assert got == [("book", 1, 4, 333), ("book", 2, 1, 100)]
 
@@ -171,7 +160,7 @@ def test_word_count_upserts_across_batches_and_restart(spark, data_root, scratch
     chunks[2].write.parquet(f"{src}/part2")
     pipelines.run(pipelines.word_count_upserts(
         file_stream(spark, f"{src}/*", topics.MESSAGE_SCHEMA, 1), work))
-    table = sinks.read_upserts(spark, f"{work}/changes", ["word"], ["frequency", "n"])
+    table = levels.read_upsert_table(spark, work, ["word"], "word string, frequency long, n long")
     expected = topic_jobs.word_counts(spark, f"{data_root}/sf0.001")
     assert _rows(table, ["word", "frequency", "n"]) == _rows(expected, ["word", "frequency", "n"])
 
@@ -219,10 +208,12 @@ def test_no_pair_is_lost_when_times_arrive_out_of_order(spark, data_root, scratc
 
 
 def test_upserts_follow_their_order_and_not_their_delivery(spark, scratch):
-    for batch_id, row in enumerate([("a", 5, 5, False), ("a", 2, 2, False), ("b", 3, 3, True), ("b", 1, 1, False)]):
-        change = spark.createDataFrame([row], "k string, v long, seq long, gone boolean")
-        sinks.write_batch_folder(change.withColumn("_change_seq", F.col("seq")), f"{scratch}/changes", batch_id)
-    table = sinks.read_upserts(spark, f"{scratch}/changes", ["k"], ["v"], is_delete="gone")
+    for row in [("a", 5, 5, False), ("a", 2, 2, False), ("b", 3, 3, True), ("b", 1, 1, False)]:
+        spark.createDataFrame([row], "k string, v long, seq long, gone boolean").write.mode("append").parquet(f"{scratch}/in")
+        time.sleep(0.01)
+    schema = spark.read.parquet(f"{scratch}/in").schema
+    pipelines.run(levels.upsert_table(file_stream(spark, f"{scratch}/in", schema, 1), f"{scratch}/work", ["k"], F.col("seq")))
+    table = levels.read_upsert_table(spark, f"{scratch}/work", ["k"], "k string, v long, gone boolean", deleted="gone")
     assert [(r.k, r.v) for r in table.collect()] == [("a", 5)]
 
 
