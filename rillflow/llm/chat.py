@@ -7,7 +7,7 @@ learn to write.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
@@ -31,11 +31,12 @@ def perspectives(conversations: DataFrame, turns_per_part: int = 256,
     ties by role and text. ``mask`` lists ``start, end`` (characters, end exclusive) of what
     the speaker says, end marks included. ``context_roles`` set the scene: they are shown but
     get no perspective. A conversation of more than ``turns_per_part`` turns comes in parts,
-    so that no task holds all of a very long one.
+    so that no task holds all of a very long one; later parts begin with the context turns of
+    the first.
 
     Turns without a role belong to a speaker called unknown, null texts are empty, turns
-    without a number come first, and rows without ``conv_id`` make one conversation. Repeated
-    rows count once. Markers inside roles and texts are broken up by a space. An empty table
+    without a number come first, and rows without ``conv_id`` make one conversation. Rows that
+    repeat a turn with its number count once, those without a number as often as they are given. Markers inside roles and texts are broken up by a space. An empty table
     gives no rows, and other columns are not read.
     """
     def plain(column: str, missing: str) -> Column:
@@ -46,10 +47,17 @@ def perspectives(conversations: DataFrame, turns_per_part: int = 256,
                                  plain("text", "").alias("text"))
     speakers = (turns.where(~F.col("role").isin(*context_roles))
                 .select(F.col("conv_id").alias("speaker_conv"), F.col("role").alias("speaker")).distinct())
-    part = F.floor(F.coalesce("turn", F.lit(0)) / turns_per_part).alias("part")
-    parts = turns.groupBy("conv_id", part).agg(
-        F.array_sort(F.collect_set(F.struct(F.coalesce("turn", F.lit(-1)).alias("turn"), "role", "text"))).alias("turns"))
-    shown = (parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("speaker_conv")))
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    row = F.struct("turn", "role", "text")
+    repeated = F.col("turn").isNotNull() & F.coalesce(row == F.lag(row).over(order), F.lit(False))
+    numbered = turns.withColumn("repeated", repeated).where("not repeated").withColumn("place", F.row_number().over(order) - 1)
+    parts = numbered.groupBy("conv_id", F.floor(F.col("place") / turns_per_part).alias("part")).agg(
+        F.array_sort(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
+    context = parts.where("part = 0").select(
+        F.col("conv_id").alias("context_conv"), F.filter("turns", lambda t: t["role"].isin(*context_roles)).alias("context"))
+    later = parts.where("part > 0").join(context, F.col("conv_id").eqNullSafe(F.col("context_conv"))).select(
+        "conv_id", "part", F.concat("context", "turns").alias("turns"))
+    shown = (parts.where("part = 0").unionByName(later).join(speakers, F.col("conv_id").eqNullSafe(F.col("speaker_conv")))
              .withColumn("turns", F.transform("turns", lambda t: _turn(t, F.col("speaker"), context_roles))))
 
     def place(done: Column, turn: Column) -> Column:
