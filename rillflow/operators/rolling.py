@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,30 +80,75 @@ def rolling_avg(df: DataFrame, keys: Sequence[str], value: str, order: Sequence[
 
 def rolling_reduce(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    fn: Callable[[dict, dict], dict], seed: Callable[[dict], dict],
-                   schema: T.StructType | str,
-                   partitions: int | None = None) -> DataFrame:
+                   schema: T.StructType | str, partitions: int | None = None,
+                   merge: Callable[[dict, dict], dict] | None = None, bucket: Column | None = None) -> DataFrame:
     """Running user-supplied reduce, for reduce functions with no built-in equivalent.
 
     ``seed(row)`` makes the accumulator from a key's first row and ``fn(acc, row)`` folds
     each later row; every row emits its accumulator as one output row of ``schema``.
-    A general reduce is sequential within a key, so rows are hash-partitioned by key and
-    sorted, and each task folds its keys in one streaming pass (constant memory per key).
+    Each task folds its keys in one streaming pass (constant memory per key).
+
+    With ``merge(acc, later_acc)`` and a ``bucket``, which must never decrease along ``order``, a
+    key's rows are folded in slices at the same time: first each slice by itself, then the
+    accumulators of the slices, and last the rows again with what came before their slice.
     Prefer ``scan.running`` whenever the reduce is a sum, count, min or max.
     """
-    part = df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
-    ordered = part.sortWithinPartitions(*keys, *order)
-
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_key, acc = object(), None
-        for pdf in batches:
-            rows = []
-            for rec in pdf.to_dict("records"):
-                key = tuple(None if pd.isna(rec[k]) else rec[k] for k in keys)
-                if key != last_key:
-                    last_key, acc = key, seed(rec)
-                else:
-                    acc = fn(acc, rec)
-                rows.append(acc)
-            yield pd.DataFrame(rows)
-
-    return ordered.mapInPandas(fold, schema)
+    names = (T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
+
+    def known(row: dict) -> dict:
+        return {k: None if not isinstance(v, (list, dict)) and pd.isna(v) else v for k, v in row.items()}
+
+    def folded(rows: DataFrame, groups: Sequence[str], step, first, out_schema, last_only: bool = False) -> DataFrame:
+        """Rows of the accumulators, as ``step`` and ``first`` give them for each group in order."""
+        out = (out_schema if isinstance(out_schema, T.StructType) else T.StructType.fromDDL(out_schema)).names
+
+        def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            group, acc = None, None
+            for pdf in batches:
+                found = []
+                for row in map(known, pdf.to_dict("records")):
+                    now = tuple(row[g] for g in groups)
+                    if last_only and group is not None and now != group:
+                        found.append(acc)
+                    acc = step(acc, row) if now == group else first(row)
+                    group = now
+                    if not last_only:
+                        found.append(acc)
+                yield pd.DataFrame(found, columns=out, dtype=object)
+            if last_only and group is not None:
+                yield pd.DataFrame([acc], columns=out, dtype=object)
+
+        return rows.mapInPandas(fold, out_schema)
+
+    def dealt(rows: DataFrame, groups: Sequence[str], *then: str) -> DataFrame:
+        part = rows.repartition(partitions, *groups) if partitions else rows.repartition(*groups)
+        return part.sortWithinPartitions(*groups, *then)
+
+    if merge is None or bucket is None:
+        return folded(dealt(df, keys, *order), keys, fn, seed, schema)
+
+    sliced = df.withColumn("_slice", bucket)
+    slices = [*keys, "_slice"]
+    held = T.StructType([*[T.StructField(f"_k{i}", df.schema[k].dataType) for i, k in enumerate(keys)],
+                         T.StructField("_s", sliced.schema["_slice"].dataType),
+                         *[T.StructField(f"_a_{f.name}", f.dataType) for f in (
+                             T.StructType.fromDDL(schema) if isinstance(schema, str) else schema)]])
+
+    def packed(row: dict, acc: dict) -> dict:
+        return {f"_k{i}": row[k] for i, k in enumerate(keys)} | {"_s": row["_slice"]} | {f"_a_{n}": acc[n] for n in names}
+
+    def opened(row: dict) -> dict:
+        return {n: row[f"_a_{n}"] for n in names}
+
+    totals = folded(dealt(sliced, slices, *order), slices, lambda acc, row: packed(row, fn(opened(acc), row)),
+                    lambda row: packed(row, seed(row)), held, last_only=True)
+    key_names = [f"_k{i}" for i in range(len(keys))]
+    sums = folded(dealt(totals, key_names, "_s"), key_names,
+                  lambda acc, row: row | {f"_a_{n}": v for n, v in merge(opened(acc), opened(row)).items()}, lambda row: row, held)
+    before = Window.partitionBy(*key_names).orderBy("_s")
+    carried = sums.select(*key_names, "_s", F.row_number().over(before).alias("_nth"),
+                          *[F.lag(f"_a_{n}").over(before).alias(f"_a_{n}") for n in names])
+    same = [sliced[k].eqNullSafe(carried[f"_k{i}"]) for i, k in enumerate(keys)]
+    joined = sliced.join(carried, [*same, sliced["_slice"].eqNullSafe(carried["_s"])])
+    return folded(dealt(joined, slices, *order), slices, fn,
+                  lambda row: seed(row) if row["_nth"] == 1 else fn(opened(row), row), schema)

@@ -86,17 +86,19 @@ def buyer_rolling_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_rolling_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running reduce per category that adds the amounts and keeps the seed row's fields.
+    """Running reduce per category by functions of its own: they add the amounts and keep the
+    first order's fields."""
+    def add(a: int | None, b: int | None) -> int | None:
+        return b if a is None else a if b is None else a + b
+
+    def first(row: dict) -> dict:
+        return {"order_no": row["order_no"], "category": row["category"], "first_order_no": row["order_no"], "value": row["amount"]}
 
-    The reduce is a sum, so it runs as a parallel scan; ``rolling.rolling_reduce``
-    serves reduce functions that have no built-in form.
-    """
     df = _orders(spark, data_dir, "order_no", "category", "amount")
-    res = running(df, ["category"], ["order_no"], {
-        "first_order_no": ("min", F.col("order_no")),
-        "value": ("sum", F.col("amount").cast("bigint")),
-    }, _slices(df))
-    return res.select("order_no", "category", "first_order_no", "value")
+    return rolling.rolling_reduce(
+        df, ["category"], ["order_no"], lambda acc, row: acc | {"order_no": row["order_no"], "value": add(acc["value"], row["amount"])},
+        first, "order_no long, category string, first_order_no long, value long",
+        merge=lambda acc, later: acc | {"order_no": later["order_no"], "value": add(acc["value"], later["value"])}, bucket=_slices(df))
 
 
 def shop_integer_avg(spark: SparkSession, data_dir: str) -> DataFrame:
