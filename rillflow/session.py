@@ -71,6 +71,8 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Select the RocksDB state store for streams started from now on in this session."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    # A join of streams then has one store per task and not four.
+    spark.conf.set("spark.sql.streaming.join.stateFormatVersion", "3")
 
 
 def materialize(df, name: str):
