@@ -66,6 +66,7 @@ JOBS: dict[str, Job] = {
     "buyer_rolling_max_by": Job(orders.buyer_rolling_max_by, orders.BUYER_ROLLING_MAX_BY_SQL,
                                 _O),
     "buyer_rolling_avg": Job(orders.buyer_rolling_avg, orders.BUYER_ROLLING_AVG_SQL, _O),
+    "buyer_unit_balance": Job(orders.buyer_unit_balance, orders.BUYER_UNIT_BALANCE_SQL, _O),
     "category_rolling_reduce": Job(orders.category_rolling_reduce,
                                    orders.CATEGORY_ROLLING_REDUCE_SQL, _O),
     "shop_integer_avg": Job(orders.shop_integer_avg, orders.SHOP_INTEGER_AVG_SQL, _O),

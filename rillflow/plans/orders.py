@@ -86,19 +86,40 @@ def buyer_rolling_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_rolling_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running reduce per category by functions of its own: they add the amounts and keep the
-    first order's fields."""
-    def add(a: int | None, b: int | None) -> int | None:
-        return b if a is None else a if b is None else a + b
-
-    def first(row: dict) -> dict:
-        return {"order_no": row["order_no"], "category": row["category"], "first_order_no": row["order_no"], "value": row["amount"]}
+    """Running reduce per category that adds the amounts and keeps the seed row's fields.
 
+    The reduce is a sum, so it runs as a parallel scan; ``rolling.rolling_reduce``
+    serves reduce functions that have no built-in form.
+    """
     df = _orders(spark, data_dir, "order_no", "category", "amount")
-    return rolling.rolling_reduce(
-        df, ["category"], ["order_no"], lambda acc, row: acc | {"order_no": row["order_no"], "value": add(acc["value"], row["amount"])},
-        first, "order_no long, category string, first_order_no long, value long",
-        merge=lambda acc, later: acc | {"order_no": later["order_no"], "value": add(acc["value"], later["value"])}, bucket=_slices(df))
+    res = running(df, ["category"], ["order_no"], {
+        "first_order_no": ("min", F.col("order_no")),
+        "value": ("sum", F.col("amount").cast("bigint")),
+    }, _slices(df))
+    return res.select("order_no", "category", "first_order_no", "value")
+
+
+def buyer_unit_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units that a buyer holds after each order, by a reduce function of its own: returns take
+    units away, but never below none. Orders without an amount change nothing.
+
+    The accumulator is the function ``max(units + change, least)`` of what the buyer had before, so
+    that the accumulators of slices can be merged."""
+    def state(row: dict, change: int, least: int) -> dict:
+        return {"order_no": row["order_no"], "user_id": row["user_id"], "balance": max(change, least), "change": change, "least": least}
+
+    def order(acc: dict, row: dict) -> dict:
+        amount = row["amount"] or 0
+        return state(row, acc["change"] + amount, max(acc["least"] + amount, 0))
+
+    def merged(acc: dict, later: dict) -> dict:
+        return state(later, acc["change"] + later["change"], max(acc["least"] + later["change"], later["least"]))
+
+    df = _orders(spark, data_dir, "order_no", "user_id", "amount")
+    reduced = rolling.rolling_reduce(
+        df, ["user_id"], ["order_no"], order, lambda row: order({"change": 0, "least": 0}, row),
+        "order_no long, user_id long, balance long, change long, least long", merge=merged, bucket=_slices(df))
+    return reduced.select("order_no", "user_id", "balance")
 
 
 def shop_integer_avg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,3 +384,9 @@ SELECT order_no, amount + 1 AS plus1, amount - 5 AS minus5,
   amount / 7.0 AS frac7, CASE WHEN amount IS NOT NULL THEN greatest(amount, 0) END AS floor0,
   CAST(amount AS VARCHAR) AS as_text, CAST(CAST(shop_id AS VARCHAR) AS INTEGER) AS shop_back
 FROM shop_orders"""
+
+BUYER_UNIT_BALANCE_SQL = """
+WITH s AS (SELECT order_no, user_id, coalesce(sum(amount) OVER (PARTITION BY user_id ORDER BY order_no), 0) AS total
+           FROM shop_orders)
+SELECT order_no, user_id, CAST(total - least(0, min(total) OVER (PARTITION BY user_id ORDER BY order_no)) AS BIGINT) AS balance
+FROM s"""

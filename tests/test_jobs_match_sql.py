@@ -34,7 +34,8 @@ SLICED = ["dwell_current", "dwell_total", "visit_number", "area_switches", "dwel
           "ticker_price_pattern_alerts", "order_activation_timeout", "scheduled_reminder_emit",
           "readings_window_sum_to_topic", "readings_window_sum_allowed_lateness",
           "readings_unkeyed_minute_sum", "area_hour_presence", "report_lateness_hourly",
-          "visit_last_known_location", "subscriber_stay_stream", "buyer_running_stats_stream"]
+          "visit_last_known_location", "subscriber_stay_stream", "buyer_running_stats_stream",
+          "buyer_unit_balance"]
 
 
 @pytest.mark.parametrize("name", SLICED)

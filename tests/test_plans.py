@@ -8,7 +8,7 @@ from rillflow.plans.catalog import JOBS
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "FlatMapCoGroupsInPandas", "PythonUDF", "TransformWithStateInPandas")
-PYTHON_JOBS = {"imsi_signal_mean_udaf", "lac_window_apply", "user_row_function_with_setup",
+PYTHON_JOBS = {"buyer_unit_balance", "imsi_signal_mean_udaf", "lac_window_apply", "user_row_function_with_setup",
                "streaming_category_avg_top3", "keyed_user_process"}
 STREAM_JOBS = {"signal_topic_ingest", "word_increment_exactly_once", "signal_filter_to_topic",
                "signal_fan_out_two_topics", "word_count_stream_upsert",
