@@ -30,9 +30,10 @@ def readings_stream_window_sums(spark: SparkSession, data_dir: str, run_id: str
     records = read_table(spark, data_dir, "topic_messages").where(F.col("topic") == topics.READINGS_TOPIC)
     # A reading from the far future moves the watermark past all windows but its own.
     end = spark.createDataFrame([(topics.READINGS_TOPIC, -1, -1, None, b"0,0,9999-01-01 00:00:00", None)], topics.MESSAGE_SCHEMA)
+    # Copies of a record have its time, so they meet in its span.
     run_by_span(records, "msg_ts", span_s, work, lambda inbox, available_now: pipelines.reading_sums_by_window(
         topic_stream(spark, inbox, [topics.READINGS_TOPIC], options={"recursiveFileLookup": "true"}), work,
-        available_now=available_now), closing=end)
+        available_now=available_now), closing=end, prepare=lambda rows: rows.dropDuplicates(topics.RECORD_ID))
     return spark.read.schema("k int, w_start timestamp, s long, n long").parquet(f"{work}/sums")
 
 

@@ -256,8 +256,9 @@ def reading_sums_by_window(messages: DataFrame, work: str, size_s: int = 5, dela
                            available_now: bool = True) -> StreamingQuery:
     """Readings summed and counted per k and event-time window, appended to ``work/sums`` once
     the watermark has passed the window. It moves between micro-batches, and a reading is
-    dropped when the watermark of the micro-batch before its own had passed its window."""
-    records = dedupe_records(messages.where(F.col("topic") == topics.READINGS_TOPIC))
+    dropped when the watermark of the micro-batch before its own had passed its window.
+    ``messages`` holds each record once (see ``sources.dedupe_records``)."""
+    records = messages.where(F.col("topic") == topics.READINGS_TOPIC)
     sums = (topics.decode_readings(records).where("valid").withWatermark("row_time", f"{delay_s} seconds")
             .groupBy("k", F.window("row_time", f"{size_s} seconds").alias("w"))
             .agg(F.sum(F.col("v").cast("bigint")).alias("s"), F.count(F.lit(1)).alias("n")))

@@ -17,14 +17,15 @@ from rillflow.streaming.pipelines import only_batches_with_data, run
 
 
 def run_by_span(records: DataFrame, ts: str, size_s: int, work: str, start: Callable[[str, bool], StreamingQuery],
-                closing: DataFrame | None = None) -> int:
+                closing: DataFrame | None = None, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> int:
     """Run a streaming query over ``records``, one micro-batch per span of ``size_s`` seconds of
     ``ts``, aligned to the epoch and in order of time. Returns the number of spans.
 
     ``start(inbox, available_now)`` starts a query over the folder in which the spans appear, one
     after the other in folders of their own, with the same checkpoint each time. Spans without
-    records form no micro-batch. ``closing`` holds records that end the input: after them the
-    watermark moves on once more without further input.
+    records form no micro-batch. ``prepare`` works on the records of a span before they appear.
+    ``closing`` holds records that end the input: after them the watermark moves on once more
+    without further input.
 
     A run that stopped goes on with the same ``work`` folder, and the checkpoint knows which spans
     are done. Spans appear whole, by renaming; where the store renames file by file, a span
@@ -47,7 +48,7 @@ def run_by_span(records: DataFrame, ts: str, size_s: int, work: str, start: Call
             query.processAllAvailable()
             for span in spans:
                 low, high = (F.timestamp_micros(F.lit(at * size)) for at in (span, span + 1))
-                publish(records.where((F.col(ts) >= low) & (F.col(ts) < high)), str(span))
+                publish(prepare(records.where((F.col(ts) >= low) & (F.col(ts) < high))), str(span))
                 query.processAllAvailable()
         finally:
             query.stop()
