@@ -1,16 +1,19 @@
 """Finding windows of texts that stand elsewhere too, without comparing all pairs of texts.
 
 A text is a row of units (bytes or words), and a window is a fixed number of them. The unit
-group with the lowest hash in a window is its anchor: equal windows have equal anchors. One
-pass over the texts marks the anchors that occur more than once in a bitmap of fixed size.
-The next pass sends the stretches around marked anchors to the task that handles the anchor;
-a mark set by chance costs time, never a result. Copies are settled where they are read, so
-that a very common passage arrives once per batch of texts and not once per text.
+group with the lowest hash in a window is its anchor: equal windows have equal anchors. The
+documents are dealt into groups. Each group asks the shards, which part the anchors' keys
+between them, which of its anchors occur elsewhere, and the answer is a bit or so for each.
+The stretches around these anchors then go to the task that handles the anchor. Groups,
+shards and tasks grow in number with the corpus, and none of it passes through one place.
+Copies are settled where they are read, so that a very common passage is sent once per group
+of documents and not once per text.
 
 A common line, each time in other surroundings, gives one anchor many stretches. Anchors
 with more of them than one index should hold are crowded: their stretches are parted into
-windows, and each window that is repeated goes to a task by the hash of all its units. So
-equal windows still meet, and no task gets all that stands around one line.
+windows, the groups ask once more which of these are repeated, and each such window goes to
+a task by the hash of all its units. So equal windows still meet, and no task gets all that
+stands around one line.
 """
 
 from __future__ import annotations
@@ -30,12 +33,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHUNK = 1 << 20  # units of one text that are hashed at a time
-BATCH_BYTES = 16 << 20  # text whose copies are settled together
-MARK_BITS = 28  # the bitmap has 2**28 bits, 32 MB, whatever the size of the corpus
-SHARD_BITS = 20
+LONGEST = 4096  # windows in a stretch
+GROUP_BYTES = 8 << 20  # text of the documents that are handled together, on average
+SHARD_BYTES = 64 << 20  # text whose anchors are counted together
+KEY_BITS = 48  # of an anchor's key; the 16 bits below them tell its stretches apart
+REPEATED, CROWDED = 1, 2
 BUCKET_BYTES = 8 << 20  # text whose stretches a task compares at a time, on average
 MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 NONE = np.zeros(0, np.uint64)
+LOW = np.uint64(64 - KEY_BITS)
 Stretch = tuple[int, int, int, bytes]  # document, place of its first window, windows, content
 
 
@@ -71,117 +77,104 @@ def _grouped(units: np.ndarray, group: int) -> np.ndarray:
         part, step = _mixed(part[:-step], part[step:]), 2 * step
 
 
-def anchored(units: np.ndarray, window: int, group: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and last window of each stretch with one anchor, and the anchor's key.
-    ``units`` are hashes, at most ``CHUNK + window`` of them, and ``group`` make an anchor."""
-    count = len(units) - window + 1
-    if count <= 0:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
-    hashes = _grouped(units, group)
-    place = np.uint64(2 * CHUNK - 1)
-    low = (hashes & ~place) | np.arange(len(hashes), dtype=np.uint64)
-    width, step = window - group + 1, 1
-    while 2 * step <= width:
-        low = np.minimum(low[:-step], low[step:])
-        step *= 2
-    anchor = (np.minimum(low[:count], low[width - step:][:count]) & place).astype(np.int64)
-    first = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
-    return first, np.r_[first[1:], count] - 1, _key(hashes[anchor[first]])
-
-
-def _chunks(units: np.ndarray, window: int, group: int,
-            crowded: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """First and last window and key of each stretch, and whether it is a single window of a
-    crowded anchor. ``crowded`` holds the sorted marks of such anchors."""
+def anchored(units: np.ndarray, window: int, group: int, merge: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last window of each stretch with one anchor, and the anchor's key. ``units``
+    are hashes, and ``group`` make an anchor. With ``merge``, neighbours with equal keys are
+    one stretch, so that a text of one repeated pattern has few."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), NONE)]
     for at in range(0, max(len(units) - window + 1, 0), CHUNK):
         part = units[at:at + CHUNK + window - 1]
-        first, last, key = anchored(part, window, group)
-        single = np.zeros(len(first), bool)
-        if len(crowded):
-            mark = key >> np.uint64(64 - MARK_BITS)
-            full = crowded[np.minimum(np.searchsorted(crowded, mark), len(crowded) - 1)] == mark
-            if full.any():
-                places = np.flatnonzero(np.repeat(full, last - first + 1))
-                first, last = np.r_[first[~full], places], np.r_[last[~full], places]
-                key = np.r_[key[~full], _key(_grouped(part, window)[places])]
-                order = np.argsort(first)
-                single = order >= len(first) - len(places)
-                first, last, key = first[order], last[order], key[order]
-        yield first + at, last + at, key, single
-
-
-def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, bytes]]]:
-    """Documents in lists of about ``BATCH_BYTES``, by id."""
-    held, size = [], 0
-    for batch in batches:
-        for doc_id, text in zip(*batch.columns):
-            held.append((doc_id.as_py(), text.as_buffer().to_pybytes() if text.is_valid else b""))
-            size += len(held[-1][1])
-            if size > BATCH_BYTES:
-                yield sorted(held)
-                held, size = [], 0
-    if held:
-        yield sorted(held)
-
-
-def mark_repeated(texts: DataFrame, hashed: Callable[[bytes], np.ndarray], window: int, group: int, most: int,
-                  crowded: np.ndarray = NONE) -> tuple[np.ndarray, np.ndarray]:
-    """Bitmap of the anchors that occur twice or more, and the sorted marks of those with more
-    than ``most`` stretches. With ``crowded``, the same for the single windows of these anchors."""
-    rest = np.uint64(64 - MARK_BITS)
-
-    def marked(text: bytes) -> Iterator[np.ndarray]:
-        """Marks, each followed by bits that tell the stretches of an anchor apart."""
-        units = hashed(text)
-        total = np.r_[np.uint64(0), np.cumsum(units, dtype=np.uint64)]
-        for first, last, key, single in _chunks(units, window, group, crowded):
-            if len(crowded):
-                first, last, key = first[single], last[single], key[single]
-            yield (key >> rest << rest) | (total[last + window] - total[first] >> np.uint64(MARK_BITS))
-
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs in _text_batches(batches):
-            found = np.sort(np.concatenate([NONE, *(part for _, text in docs for part in marked(text))]))
-            mark = found >> rest
-            sent = np.r_[True, True, mark[2:] != mark[:-2]][:len(mark)]  # copies count twice at most
-            sent[1:] |= found[1:] != found[:-1]
-            mark = mark[sent].astype(np.uint32)
-            cuts = np.searchsorted(mark, np.arange(1, 1 << (MARK_BITS - SHARD_BITS)) << SHARD_BITS)
-            shards = [(i, part.tobytes()) for i, part in enumerate(np.split(mark, cuts)) if len(part)]
-            yield pa.RecordBatch.from_arrays([pa.array([s[0] for s in shards], pa.int32()),
-                                              pa.array([s[1] for s in shards], pa.binary())], ["shard", "marks"])
-
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, seen = None, np.zeros(1 << SHARD_BITS, np.uint32)
-
-        def row() -> pa.RecordBatch:
-            full = np.flatnonzero(seen > most + 2 * seen.mean()) + (shard << SHARD_BITS)  # the mean comes by chance
-            bits = np.packbits(seen > 1, bitorder="little")
-            return pa.RecordBatch.from_arrays(
-                [pa.array([shard], pa.int32()), pa.array([bits.tobytes()], pa.binary()),
-                 pa.array([full.astype(np.uint64).tobytes()], pa.binary())], ["shard", "marks", "crowded"])
-
-        for batch in batches:
-            for now, marks in zip(*(c.to_pylist() for c in batch.columns)):
-                if now != shard:
-                    if shard is not None:
-                        yield row()
-                    shard, seen = now, np.zeros(1 << SHARD_BITS, np.uint32)
-                mark = np.frombuffer(marks, np.uint32) & np.uint32((1 << SHARD_BITS) - 1)
-                first = np.flatnonzero(np.r_[True, mark[1:] != mark[:-1]])
-                seen[mark[first]] += np.diff(np.r_[first, len(mark)]).astype(np.uint32)
-        if shard is not None:
-            yield row()
-
-    kind = "shard int, marks binary"
-    shards = (texts.mapInArrow(anchors, kind).repartition("shard").sortWithinPartitions("shard")
-              .mapInArrow(repeated, kind + ", crowded binary"))
-    marks = np.zeros((1 << (MARK_BITS - SHARD_BITS), 1 << (SHARD_BITS - 3)), np.uint8)
-    many = [NONE]
-    for shard, bits, full in shards.toLocalIterator():
-        marks[shard] = np.frombuffer(bits, np.uint8)
-        many.append(np.frombuffer(full, np.uint64))
-    return marks.ravel(), np.sort(np.concatenate(many))
+        count = len(part) - window + 1
+        hashes = _grouped(part, group)
+        place = np.uint64(2 * CHUNK - 1)
+        low = (hashes & ~place) | np.arange(len(hashes), dtype=np.uint64)
+        width, step = window - group + 1, 1
+        while 2 * step <= width:
+            low = np.minimum(low[:-step], low[step:])
+            step *= 2
+        anchor = (np.minimum(low[:count], low[width - step:][:count]) & place).astype(np.int64)
+        first = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
+        key = _key(hashes[anchor[first]])
+        if merge:
+            first = first[np.r_[True, key[1:] != key[:-1]]]
+            end = np.r_[first[1:], count]
+            long = np.flatnonzero(end - first > LONGEST)
+            cuts = [np.arange(first[i], end[i], LONGEST)[1:] for i in long]
+            first = np.sort(np.concatenate([first, *cuts]))
+            key = _key(hashes[anchor[first]])
+        found.append((first + at, np.r_[first[1:], count] - 1 + at, key))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _single_windows(units: np.ndarray, window: int, first: np.ndarray,
+                    last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and keys of all windows of the stretches."""
+    size = last - first + 1
+    places = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+    keys = [NONE]
+    for at in range(0, len(units), CHUNK):
+        inside = places[(places >= at) & (places < at + CHUNK)] - at
+        if len(inside):
+            keys.append(_key(_grouped(units[at:at + CHUNK + window - 1], window)[inside]))
+    return places, np.concatenate(keys)
+
+
+class _Keys:
+    """The different keys of a group of documents, in order, and what is known of them."""
+
+    def __init__(self, keys: list[np.ndarray], tells: list[np.ndarray] | None = None):
+        found = np.concatenate([NONE, *keys]) >> LOW << LOW
+        if tells:
+            found |= np.concatenate([NONE, *tells]) & np.uint64((1 << int(LOW)) - 1)
+        found.sort()
+        key = found >> LOW
+        first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][:len(key)])
+        self.keys = key[first]
+        self.known = (np.diff(np.r_[first, len(key)]) > 1).astype(np.uint8) * np.uint8(REPEATED)
+        other = np.r_[True, found[1:] != found[:-1]][:len(key)].astype(np.int64)
+        self.stretches = np.add.reduceat(other, first) if len(first) else other
+
+    def questions(self, part: int, shards: int) -> pa.Table:
+        """The keys by shard, without what is the same for all keys of the shard."""
+        width = np.uint64((1 << KEY_BITS) // shards + 1)
+        shard = self.keys // width
+        rest = (self.keys - shard * width >> np.uint64(max(0, int(width).bit_length() - 32))).astype(np.uint32)
+        cuts = np.flatnonzero(shard[1:] != shard[:-1]) + 1
+        held = shard[np.r_[0, cuts]].astype(np.int64) if len(shard) else np.zeros(0, np.int64)
+        stretches = np.minimum(self.stretches, 0xFFFF).astype(np.uint16)
+        keys, counts = ([x.tobytes() for x in np.split(all_, cuts)][:len(held)] for all_ in (rest, stretches))
+        return pa.table({"shard": held, "part": np.full(len(held), part), "keys": pa.array(keys, pa.binary()),
+                         "stretches": pa.array(counts, pa.binary())})
+
+    def learn(self, answers: pa.Table, asked: int) -> None:
+        """Takes the shards' answers to the group's first or second questions."""
+        rows = sorted((shard, data) for shard, turn, data in
+                      zip(*(answers[c].to_pylist() for c in ("shard", "asked", "answers"))) if turn == asked)
+        self.known |= np.frombuffer(b"".join(zstandard.decompress(data) for _, data in rows), np.uint8)
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        return self.known[np.searchsorted(self.keys, keys >> LOW)]
+
+
+def _answers(questions: DataFrame, most: int, asked: int) -> DataFrame:
+    """Which keys more than one group has, and which have more than ``most`` stretches."""
+
+    def answer(rows: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(k, np.uint32) for k in rows["keys"].to_pylist()]
+        joined = np.concatenate(keys)
+        order = np.argsort(joined, kind="stable")
+        stretches = np.frombuffer(b"".join(rows["stretches"].to_pylist()), np.uint16)[order].astype(np.int64)
+        joined = joined[order]
+        first = np.flatnonzero(np.r_[True, joined[1:] != joined[:-1]])
+        groups = np.diff(np.r_[first, len(joined)])
+        known = (groups > 1) * REPEATED + (np.add.reduceat(stretches, first) > most) * CROWDED
+        out = np.empty(len(joined), np.uint8)
+        out[order] = np.repeat(known, groups)
+        cuts = np.cumsum([len(k) for k in keys])[:-1]
+        return pa.table({"part": rows["part"], "shard": rows["shard"], "asked": pa.array([asked] * len(keys), pa.int32()),
+                         "answers": pa.array([zstandard.compress(x.tobytes()) for x in np.split(out, cuts)], pa.binary())})
+
+    return questions.groupBy("shard").applyInArrow(answer, "part long, shard long, asked int, answers binary")
 
 
 def _runs(repeated: np.ndarray, window: int) -> list[tuple[int, int]]:
@@ -202,65 +195,25 @@ def _unpacked(data: bytes) -> Iterator[tuple[int, int, int, int, bytes]]:
     return zip(*numbers, parts)
 
 
-def repeated_spans(docs: DataFrame, window: int, group: int, hashed: Callable[[bytes], np.ndarray],
-                   content: Callable[[bytes], Callable[[int, int], bytes]], index: Callable[[], Index],
-                   within_document: bool, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, spans``: the units of each document covered by windows that also start earlier,
-    as lists of packed starts and ends.
+def _texts(rows: pa.Table) -> list[tuple[int, bytes]]:
+    """The documents of a group, by id."""
+    return sorted((i, zstandard.decompress(t)) for i, t in zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist()))
+
+
+def _flat(spans: list[tuple[int, int]] | list[list[int]]) -> bytes:
+    return array("I", [x for span in spans for x in span]).tobytes()
 
-    Earlier means in a document with a smaller id, and ``within_document`` also at an earlier
-    place of the same one. ``hashed`` gives a text's units as hashes, ``content`` the bytes
-    of a range of them, and ``index`` a new index for the stretches of one task. Documents
-    without repeated units, or without an id, have no row; spans may overlap.
-    """
-    texts = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    most = index().capacity // (window - group + 1)  # stretches whose windows fill an index
-    bitmap, crowded = mark_repeated(texts, hashed, window, group, most)
-    if len(crowded):
-        bitmap |= mark_repeated(texts, hashed, window, group, most, crowded)[0]
-    marks = texts.sparkSession.sparkContext.broadcast(bitmap)
-    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    buckets = 1 + size // BUCKET_BYTES
-
-    def flat(spans: list[tuple[int, int]] | list[list[int]]) -> bytes:
-        return array("I", [x for span in spans for x in span]).tobytes()
-
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs in _text_batches(batches):
-            first_in: dict[bytes, tuple] = {}
-            found: dict[int, list[tuple]] = defaultdict(list)
-            for doc_id, text in docs:
-                cut, settled = content(text), []
-                for first, last, key, _ in _chunks(hashed(text), window, group, crowded):
-                    mark = key >> np.uint64(64 - MARK_BITS)
-                    marked = np.flatnonzero(marks.value[mark >> np.uint64(3)] >> (mark & np.uint64(7)).astype(np.uint8) & 1)
-                    for a, b, k in zip(first[marked].tolist(), last[marked].tolist(), key[marked].tolist()):
-                        part = cut(a, b + window)
-                        before = first_in.get(part)
-                        if before and (before[1] < doc_id or within_document):
-                            if settled and settled[-1][1] >= a:
-                                settled[-1][1] = b + window
-                            else:
-                                settled.append([a, b + window])
-                        else:
-                            row = k // buckets & 0xFFFFFFFF, doc_id, a, b - a + 1, before[4] if before else part
-                            found[k % buckets].append(row)
-                            first_in.setdefault(part, row)
-                if settled:
-                    found[doc_id % buckets].append((0, doc_id, 0, 0, flat(settled)))
-            packed = list(map(_packed, found.values()))
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(packed, pa.binary())],
-                                             ["bucket", "stretches"])
+
+def _settled(window: int, index: Callable[[], Index], within_document: bool):
+    """The function that finds the repeated units of each document from all stretches of a bucket."""
 
     def repeated(rows: list[tuple]) -> Iterator[tuple[int, bytes]]:
-        """Repeated units of each document, from all stretches of one bucket."""
         known, pool, size = index(), [], 0
 
         def indexed() -> Iterator[tuple[int, bytes]]:
             for (doc_id, place, _, _), seen in zip(pool, known.add(pool)):
                 if seen.any():
-                    yield doc_id, flat([(place + a, place + b) for a, b in _runs(seen, window)])
+                    yield doc_id, _flat([(place + a, place + b) for a, b in _runs(seen, window)])
             pool.clear()
 
         rows.sort(key=itemgetter(0, 1, 2))
@@ -271,7 +224,7 @@ def repeated_spans(docs: DataFrame, window: int, group: int, hashed: Callable[[b
                 if not windows:  # settled where it was read
                     yield doc_id, part
                 elif part in first and (first[part] < doc_id or within_document):
-                    yield doc_id, flat([(place, place + windows + window - 1)])
+                    yield doc_id, _flat([(place, place + windows + window - 1)])
                 else:
                     first.setdefault(part, doc_id)
                     others.append((doc_id, place, windows, part))
@@ -291,37 +244,130 @@ def repeated_spans(docs: DataFrame, window: int, group: int, hashed: Callable[[b
                 yield pa.RecordBatch.from_arrays([pa.array([s[0] for s in spans], pa.int64()),
                                                   pa.array([s[1] for s in spans], pa.binary())], ["doc_id", "spans"])
 
-    return (texts.mapInArrow(stretches, "bucket long, stretches binary")
-            .repartition("bucket").sortWithinPartitions("bucket")
-            .mapInArrow(settle, "doc_id long, spans binary")
-            .groupBy("doc_id").agg(F.collect_list("spans").alias("spans")))
+    return settle
+
 
+def cut_repeated(docs: DataFrame, window: int, group: int, hashed: Callable[[bytes], np.ndarray],
+                 content: Callable[[bytes], Callable[[int, int], bytes]], index: Callable[[], Index],
+                 within_document: bool, cut: Callable[[bytes, np.ndarray], tuple], units: Callable[[bytes], int], schema: str,
+                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id`` and ``cut(text, gone)`` for every row, where ``gone`` tells for each unit of the
+    text whether a window covers it that also starts earlier.
 
-def with_spans(docs: DataFrame, spans: DataFrame, cut: Callable[[bytes, np.ndarray], tuple], units: Callable[[bytes], int],
-               schema: str, id_col: str, text_col: str) -> DataFrame:
-    """``cut(text, gone)`` for every row of ``docs``, where ``gone`` tells for each of the text's
-    ``units`` whether it is repeated. The texts travel compressed."""
-    names = [part.split()[0] for part in schema.split(", ")]
+    Earlier means in a document with a smaller id, and ``within_document`` also at an earlier
+    place of the same one. ``units`` counts a text's units, ``hashed`` gives them as hashes,
+    ``content`` the bytes of a range of them, and ``index`` a new index for the stretches of
+    one task. Rows without an id stay whole and count nowhere.
+    """
+    names, types = zip(*(column.split() for column in schema.split(", ")))
+    kinds = pa.schema([(n, {"long": pa.int64(), "binary": pa.binary(), "string": pa.string()}[t])
+                       for n, t in zip(names, types)])
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
+                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    matters = F.col("doc_id").isNotNull() & (F.octet_length("text") >= window)  # a unit has a byte or more
+    size = texts.where(matters).agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    groups, shards, buckets = (1 + size // each for each in (GROUP_BYTES, SHARD_BYTES, BUCKET_BYTES))
+    most = index().capacity // (window - group + 1)  # stretches whose windows fill an index
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("part")
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [zstandard.compress(t.as_buffer(), 3) if t.is_valid else None for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], ["doc_id", "text"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            packed = pa.array([zstandard.compress(t.as_buffer(), 3) for t in batch["text"]], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["part"], batch["doc_id"], packed], ["part", "doc_id", "text"])
+
+    def anchors(docs: list[tuple[int, bytes]]) -> tuple[list[tuple], _Keys]:
+        found, tells = [], []
+        for _, text in docs:
+            units = hashed(text)
+            found.append(anchored(units, window, group, merge=not within_document))
+            total = np.r_[np.uint64(0), np.cumsum(units, dtype=np.uint64)]
+            tells.append(total[found[-1][1] + window] - total[found[-1][0]])
+        return found, _Keys([f[2] for f in found], tells)
+
+    def windows(docs: list[tuple[int, bytes]], found: list[tuple], keys: _Keys) -> tuple[dict[int, tuple], _Keys]:
+        """The windows of crowded anchors, by the document's place in the group."""
+        single = {}
+        for i, ((_, text), (first, last, key)) in enumerate(zip(docs, found)):
+            crowded = keys.of(key) & CROWDED > 0
+            if crowded.any():
+                single[i] = _single_windows(hashed(text), window, first[crowded], last[crowded])
+        return single, _Keys([key for _, key in single.values()])
+
+    def ask(rows: pa.Table) -> pa.Table:
+        return anchors(_texts(rows))[1].questions(rows["part"][0].as_py(), shards)
+
+    def ask_again(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        known = map(zstandard.decompress, answers["answers"].to_pylist())
+        if not any((np.frombuffer(k, np.uint8) & CROWDED).any() for k in known):
+            return _Keys([]).questions(0, shards)
+        docs = _texts(rows)
+        found, keys = anchors(docs)
+        keys.learn(answers, 1)
+        return windows(docs, found, keys)[1].questions(rows["part"][0].as_py(), shards)
+
+    def stretches(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        docs = _texts(rows)
+        places, keys = anchors(docs)
+        keys.learn(answers, 1)
+        single, single_keys = windows(docs, places, keys)
+        single_keys.learn(answers, 2)
+        first_in: dict[bytes, tuple] = {}
+        found: dict[int, list[tuple]] = defaultdict(list)
+        for i, ((doc_id, text), (first, last, key)) in enumerate(zip(docs, places)):
+            sent = keys.of(key) == REPEATED
+            first, last, key = first[sent], last[sent], key[sent]
+            if i in single:
+                place, single_key = single[i]
+                sent = single_keys.of(single_key) & REPEATED > 0
+                first, last, key = np.r_[first, place[sent]], np.r_[last, place[sent]], np.r_[key, single_key[sent]]
+                order = np.argsort(first)
+                first, last, key = first[order], last[order], key[order]
+            if not len(first):
+                continue
+            part_of, settled = content(text), []
+            for a, b, k in zip(first.tolist(), last.tolist(), key.tolist()):
+                part = part_of(a, b + window)
+                before = first_in.get(part)
+                if before and (before[1] < doc_id or within_document):
+                    if settled and settled[-1][1] >= a:
+                        settled[-1][1] = b + window
+                    else:
+                        settled.append([a, b + window])
+                else:
+                    row = k // buckets & 0xFFFFFFFF, doc_id, a, b - a + 1, before[4] if before else part
+                    found[k % buckets].append(row)
+                    first_in.setdefault(part, row)
+            if settled:
+                found[doc_id % buckets].append((0, doc_id, 0, 0, _flat(settled)))
+        return pa.table({"bucket": pa.array(found, pa.int64()),
+                         "stretches": pa.array(map(_packed, found.values()), pa.binary())})
+
+    def finish(rows: pa.Table, spans: pa.Table) -> pa.Table:
+        gone = defaultdict(list)
+        for doc_id, found in zip(spans["doc_id"].to_pylist(), spans["spans"].to_pylist()):
+            gone[doc_id].append(found)
+        out = [(i, *cut(text, covered(gone.get(i), units(text)))) for i, text in _texts(rows)]
+        return pa.Table.from_pylist([dict(zip(names, row)) for row in out], kinds)
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                rows, out = batch.slice(at, 1000), []
-                for doc_id, text, found in zip(*(c.to_pylist() for c in rows.columns)):
-                    text = zstandard.decompress(text) if text else b""
-                    out.append((doc_id, *cut(text, covered(found, units(text)))))
-                yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in out], kinds)
-
-    kinds = pa.schema([(name, {"long": pa.int64(), "binary": pa.binary(), "string": pa.string()}[part.split()[1]])
-                       for name, part in zip(names, schema.split(", "))])
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return (texts.mapInArrow(compress, "doc_id long, text binary").join(spans, "doc_id", "left")
-            .select("doc_id", "text", "spans").mapInArrow(run, schema))
+            out = []
+            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
+                out.append((doc_id, *cut(text.encode(), np.zeros(units(text.encode()), bool))))
+            yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in out], kinds)
+
+    question = "shard long, part long, keys binary, stretches binary"
+    packed = (texts.where(matters).select(part, "doc_id", "text")
+              .mapInArrow(compress, "part long, doc_id long, text binary").groupBy("part"))
+    first = _answers(packed.applyInArrow(ask, question), most, 1)
+    second = _answers(packed.cogroup(first.groupBy("part")).applyInArrow(ask_again, question), most, 2)
+    spans = (packed.cogroup(first.union(second).groupBy("part"))
+             .applyInArrow(stretches, "bucket long, stretches binary")
+             .repartition("bucket").sortWithinPartitions("bucket")
+             .mapInArrow(_settled(window, index, within_document), "doc_id long, spans binary")
+             .select(part, "doc_id", "spans"))
+    return (packed.cogroup(spans.groupBy("part")).applyInArrow(finish, schema)
+            .union(texts.where(~matters).mapInArrow(whole, schema)))
 
 
 def covered(spans: list[bytes] | None, size: int) -> np.ndarray:

@@ -15,7 +15,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
 
-from rillflow.llm.passages import Stretch, repeated_spans, with_spans
+from rillflow.llm.passages import Stretch, cut_repeated
 
 
 class SuffixAutomaton:
@@ -104,11 +104,9 @@ def remove_repeated_words(docs: DataFrame, window: int = 20, id_col: str = "doc_
         words = text.split()
         return lambda start, end: b" ".join(words[start:end])
 
-    spans = repeated_spans(docs, window, 8, hashed, content, lambda: SuffixAutomaton(window),
-                           within_document=True, id_col=id_col, text_col=text_col)
-
     def cut(text: bytes, gone: np.ndarray) -> tuple[int, int, str]:
         return len(gone), int(gone.sum()), b" ".join(compress(text.split(), ~gone)).decode()
 
-    return with_spans(docs, spans, cut, lambda text: len(text.split()),
-                      "doc_id long, n_words long, n_removed long, kept string", id_col, text_col)
+    return cut_repeated(docs, window, 8, hashed, content, lambda: SuffixAutomaton(window), True, cut,
+                        lambda text: len(text.split()),
+                        "doc_id long, n_words long, n_removed long, kept string", id_col, text_col)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from rillflow.llm.passages import CHUNK, Stretch, repeated_spans, with_spans
+from rillflow.llm.passages import CHUNK, Stretch, cut_repeated
 
 BATCH = 50_000  # windows in a new suffix array
 BYTE_HASHES = np.random.default_rng(20).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -89,12 +89,9 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 50, id_col: str = "doc_
     def content(text: bytes):
         return lambda start, end: text[start:end]
 
-    spans = repeated_spans(docs, window, 16, hashed, content, lambda: SuffixLevels(window),
-                           within_document=False, id_col=id_col, text_col=text_col)
-
     def cut(text: bytes, gone: np.ndarray) -> tuple[int, int, int, bytes]:
         runs = np.count_nonzero(np.diff(np.r_[False, gone].astype(np.int8)) > 0)
         return len(text), int(gone.sum()), int(runs), np.frombuffer(text, np.uint8)[~gone].tobytes()
 
-    return with_spans(docs, spans, cut, len, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary",
-                      id_col, text_col)
+    return cut_repeated(docs, window, 16, hashed, content, lambda: SuffixLevels(window), False, cut, len,
+                        "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary", id_col, text_col)

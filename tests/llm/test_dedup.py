@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from rillflow.llm import simhash, substring_dedup, suffix_dedup
+from rillflow.llm import passages, simhash, substring_dedup, suffix_dedup
 from rillflow.llm.components import connected_components
 from rillflow.llm.exact_dedup import duplicate_groups
 from rillflow.llm.substring_dedup import remove_repeated_words
@@ -143,6 +143,31 @@ def test_repeated_word_sequences_go_from_later_places(docs):
             assert (row.n_words, row.n_removed, row.kept.encode().split()) == expected[row.doc_id]
 
 
+@pytest.mark.parametrize(("remove", "units_of", "window", "within"), [
+    (remove_repeated_bytes, bytes, 50, False), (remove_repeated_words, bytes.split, 20, True)])
+def test_repeats_are_found_across_many_groups_and_shards(spark, monkeypatch, remove, units_of, window, within):
+    """Passages of made-up texts, each in several documents."""
+    monkeypatch.setattr(passages, "GROUP_BYTES", 3000)
+    monkeypatch.setattr(passages, "SHARD_BYTES", 5000)
+    monkeypatch.setattr(passages, "BUCKET_BYTES", 4000)
+    shared = [_prose(30) for _ in range(12)]
+    texts = [(i * 13 % 211, " ".join([_prose(20), shared[i % 12], _prose(9), shared[i * 5 % 7]])) for i in range(90)]
+    expected = _without_repeats(units_of, window, within, texts)
+    rows = remove(spark.createDataFrame(texts, "doc_id long, text string").repartition(3)).collect()
+    assert len(rows) == 90
+    for row in rows:
+        assert (row[1], row.n_removed) == expected[row.doc_id][:2]
+
+
+def test_a_long_text_of_one_character_has_few_stretches(spark):
+    units = suffix_dedup.BYTE_HASHES[np.full(5_000_000, ord("-"))]
+    first, last, _ = passages.anchored(units, 50, 16, merge=True)
+    assert len(first) < 2000 and first[0] == 0 and last[-1] == 5_000_000 - 50
+    assert (first[1:] == last[:-1] + 1).all()
+    docs = spark.createDataFrame([(1, "-" * 2_000_000), (2, "a" + "-" * 1_500_000)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.n_removed) for r in remove_repeated_bytes(docs).collect()) == [(1, 0), (2, 1_500_000)]
+
+
 @pytest.mark.parametrize(("module", "name", "remove", "units_of", "window", "within"), [
     (suffix_dedup, "SuffixLevels", remove_repeated_bytes, bytes, 50, False),
     (substring_dedup, "SuffixAutomaton", remove_repeated_words, bytes.split, 20, True)])
