@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillflow.plans import cells, continuous, live, order_events, orders, streams, topics, trades, visits
+from rillflow.plans import cells, continuous, live, order_events, orders, reports, streams, topics, trades, visits
 
 
 class Job(NamedTuple):
@@ -214,4 +214,9 @@ JOBS: dict[str, Job] = {
                                       ("topic_messages", "ticks")),
     "city_traffic_stream": Job(continuous.city_traffic_stream, continuous.CITY_TRAFFIC_SQL, ("page_visits", "user_profiles")),
     "contact_tracing_stream": Job(continuous.contact_tracing_stream, continuous.CONTACT_TRACING_SQL, _C),
+    # summaries for planning, shops, charts and operations
+    "area_flow_daily": Job(reports.area_flow_daily, reports.AREA_FLOW_DAILY_SQL, _C),
+    "product_checkout_funnel": Job(reports.product_checkout_funnel, reports.PRODUCT_CHECKOUT_FUNNEL_SQL, _V),
+    "symbol_hour_candles": Job(reports.symbol_hour_candles, reports.SYMBOL_HOUR_CANDLES_SQL, ("ticks",)),
+    "topic_health_hourly": Job(reports.topic_health_hourly, None, _T),
 }

@@ -132,6 +132,28 @@ def decode_ticker(records: DataFrame) -> DataFrame:
     return _finish(out, valid, ["symbol", "tax", "price", "rowtime"])
 
 
+def decodable() -> Column:
+    """Whether a record's value is text with the fields of its topic; in other topics, whether
+    it is text. Numbers have no plus sign here, which the word decoder lets through."""
+    text = message_text()
+    parts = F.split(text, ",", -1)
+
+    def number(place: int, type_name: str) -> Column:
+        return _int_field(F.get(parts, F.lit(place)), SIGNED_DIGITS, type_name).isNotNull()
+
+    def time(place: int, quoted: bool) -> Column:
+        return _strict_second_ts(F.get(parts, F.lit(place)), quoted).isNotNull()
+
+    topic, fields = F.col("topic"), F.size(parts)
+    fits = (F.when(text.isNull(), False)
+            .when(topic == READINGS_TOPIC, (fields == 3) & number(0, "int") & number(1, "int") & time(2, True))
+            .when(topic == WORDS_TOPIC, (fields >= 3) & number(1, "int") & number(2, "bigint"))
+            .when(topic == SIGNALS_TOPIC, fields == 3)
+            .when(topic == TICKER_TOPIC, (fields == 4) & number(2, "bigint") & time(3, False))
+            .otherwise(True))
+    return F.coalesce(fits, F.lit(False))
+
+
 def _finish(out: DataFrame, valid: Column, fields: list[str]) -> DataFrame:
     valid = F.coalesce(valid, F.lit(False))
     out = out.withColumn("valid", valid)

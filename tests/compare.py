@@ -30,6 +30,8 @@ def _norm_value(v):
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.to_pydatetime()
+    if isinstance(v, dt.date):  # DuckDB hands dates over as timestamps
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, (np.ndarray, list, tuple)):
         return tuple(_norm_value(x) for x in v)
     if isinstance(v, (np.integer,)):

@@ -35,13 +35,13 @@ SLICED = ["dwell_current", "dwell_total", "visit_number", "area_switches", "dwel
           "readings_window_sum_to_topic", "readings_window_sum_allowed_lateness",
           "readings_unkeyed_minute_sum", "area_hour_presence", "report_lateness_hourly",
           "visit_last_known_location", "subscriber_stay_stream", "buyer_running_stats_stream",
-          "buyer_unit_balance"]
+          "buyer_unit_balance", "area_flow_daily"]
 
 
 @pytest.mark.parametrize("name", SLICED)
 def test_job_with_small_slices_matches_reference_sql(spark, data_root, monkeypatch, name):
-    from rillflow.plans import cells, live, order_events, orders, topics, trades, visits
-    for module in (cells, live, order_events, orders, topics, trades, visits):
+    from rillflow.plans import cells, live, order_events, orders, reports, topics, trades, visits
+    for module in (cells, live, order_events, orders, reports, topics, trades, visits):
         monkeypatch.setattr(module, "SLICE_ROWS", 300)
     job = JOBS[name]
     data = f"{data_root}/sf0.01"
