@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from rillflow.llm import bpe, packing, pii
 from rillflow.llm.chat import END, perspectives
-from rillflow.llm.toxicity import toxicity_scorer
+from rillflow.llm.toxicity import log_ratios, toxicity_scorer
 
 # Made-up texts with odd spacing, scripts, special tokens and a very long word.
 TEXTS = [None, "", " ", "a  b\n\n c ", "don't we'll x's ''s '", "<|endoftext|> and <|endoftext|>", "é ẞ 日本 😀 ٣",
@@ -142,6 +142,22 @@ def test_rare_toxic_words_count_beyond_the_regression_sample(spark):
     assert found[0] < 0.5 < found[1]
 
 
+def test_every_word_is_smoothed_through_the_shared_counts(spark):
+    # Made-up counts: words of both classes, of one class only, and rare ones.
+    counts = {"both": (9, 7), "insult": (5, 0), "rare insult": (1, 0), "plain": (0, 40), "rare": (0, 2), "rare in both": (2, 1)}
+    hashed = {word: i + 1 for i, word in enumerate(counts)}
+    rows = [(hashed[word], *both) for word, both in counts.items()]
+    keys, ratios, rest = log_ratios(spark.createDataFrame(rows, "word long, toxic long, ordinary long"))
+    found = dict(zip(keys.tolist(), ratios.tolist()))
+    totals = [sum(c[k] for c in counts.values()) for k in (0, 1)]
+    held = [sum(min(c[k], 2) for c in counts.values()) for k in (0, 1)]
+    for word, both in counts.items():
+        shared = (sum(both) + 1) / (sum(totals) + len(counts))
+        toxic, ordinary = ((max(both[k] - 2, 0) + held[k] * shared) / totals[k] for k in (0, 1))
+        assert found.get(hashed[word], rest) == pytest.approx(np.log(toxic / ordinary), abs=1e-5), word
+    assert found[hashed["plain"]] < 0 < found[hashed["insult"]]
+
+
 def test_every_speaker_gets_a_perspective(spark):
     # A made-up conversation of three, with a repeated turn and a marker in a text.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", f"Hello{END}"), (1, 2, "bob", f"Hello{END}"),
