@@ -17,6 +17,7 @@ from rillflow.operators.scan import running, sized_slices
 from rillflow.plans import trades
 from rillflow.session import job_dir, use_rocksdb_state
 from rillflow.sources import topics
+from rillflow.sources.tables import read_table
 from rillflow.streaming import pipelines, sinks, stateful, views
 from rillflow.streaming.sources import dedupe_records, table_stream
 
@@ -155,8 +156,9 @@ def reminder_timers_stream(spark: SparkSession, data_dir: str, run_id: str | Non
     work = job_dir(spark, "reminder_timers_stream", run_id)
     use_rocksdb_state(spark)
     events = table_stream(spark, data_dir, "order_events")
+    groups = stateful.group_count(spark, work, read_table(spark, data_dir, "order_events").count())
     with pipelines.only_batches_with_data(spark):
-        query = sinks.append_files(stateful.reminders(events), f"{work}/out", f"{work}/checkpoint")
+        query = sinks.append_files(stateful.reminders(events, groups), f"{work}/out", f"{work}/checkpoint")
     pipelines.run(query)
     return spark.read.parquet(f"{work}/out")
 

@@ -132,11 +132,12 @@ def keyed_user_process(spark: SparkSession, data_dir: str,
     work = job_dir(spark, "keyed_user_process", run_id)
     use_rocksdb_state(spark)
     stored = read_table(spark, data_dir, "order_events", ["order_ref", "event_id", "ts_ms"])
-    span = stored.agg(F.coalesce(F.max("ts_ms") - F.min("ts_ms"), F.lit(0))).first()[0]
+    span, rows = stored.agg(F.coalesce(F.max("ts_ms") - F.min("ts_ms"), F.lit(0)), F.count(F.lit(1))).first()
     nothing = spark.createDataFrame([], stored.schema)
     nothing.write.mode("append").parquet(f"{work}/end")
     events = table_stream(spark, data_dir, "order_events", max_files).select(stored.columns)
-    out = stateful.order_activation_stream(events.unionByName(file_stream(spark, f"{work}/end", stored.schema)), 2000,
+    out = stateful.order_activation_stream(events.unionByName(file_stream(spark, f"{work}/end", stored.schema)),
+                                           stateful.group_count(spark, work, rows), 2000,
                                            delay=f"{span + 60_000} milliseconds")
 
     def run() -> None:
