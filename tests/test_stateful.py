@@ -75,6 +75,13 @@ def test_outcomes_of_orders_do_not_depend_on_arrival(store, cut):
         ("late", 1000, 2, 0, 3000), ("one", 50, 1, 0, 2050), ("quick", 1500, 2, 1, 3500)]
 
 
+def test_timeouts_of_many_orders_ask_the_store_a_few_times(store):
+    group = _group(store, ActivationTimeout(2000), True)
+    list(group.handleInputRows((0,), [Row(order_ref=i, event_id=i, ts_ms=i) for i in range(100)], TimerValues(0, 0)))
+    assert sorted(r.fired_at_ms for r in store.expire(group, 99_000)) == [2000 + i for i in range(100)]
+    assert store.asked <= 5
+
+
 def test_reminders_go_on_after_a_stop(spark, scratch):
     def add(rows):
         (spark.createDataFrame(rows, "event_id long, order_ref string, kind string, ts_ms long, due_ms long")
