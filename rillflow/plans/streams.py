@@ -127,14 +127,15 @@ def keyed_user_process(spark: SparkSession, data_dir: str,
     timer gives the outcome once.
 
     The watermark waits for events as late as the table's times allow, so that none is dropped.
-    Then a closing event from the far future ends the input: the watermark passes all timers,
-    and they fire. Events that are stored after that are too late for this run's folder."""
+    A closing event from the far future ends the input: the watermark passes all timers, and they
+    fire. It comes with the stored events where these are one micro-batch, and after the last of
+    them with ``max_files``. Events that are stored after that are too late for this run's folder."""
     work = job_dir(spark, "keyed_user_process", run_id)
     use_rocksdb_state(spark)
     stored = read_table(spark, data_dir, "order_events", ["order_ref", "event_id", "ts_ms"])
     span, rows = stored.agg(F.coalesce(F.max("ts_ms") - F.min("ts_ms"), F.lit(0)), F.count(F.lit(1))).first()
-    nothing = spark.createDataFrame([], stored.schema)
-    nothing.write.mode("append").parquet(f"{work}/end")
+    end = spark.createDataFrame([(None, None, FAR_FUTURE_MS)], stored.schema)
+    (end.limit(0) if max_files else end).write.mode("append").parquet(f"{work}/end")
     events = table_stream(spark, data_dir, "order_events", max_files).select(stored.columns)
     out = stateful.order_activation_stream(events.unionByName(file_stream(spark, f"{work}/end", stored.schema)),
                                            stateful.group_count(spark, work, rows), 2000,
@@ -144,8 +145,9 @@ def keyed_user_process(spark: SparkSession, data_dir: str,
         pipelines.run(sinks.append_files(out, f"{work}/out", f"{work}/checkpoint"))
 
     run()
-    spark.createDataFrame([(None, None, FAR_FUTURE_MS)], stored.schema).write.mode("append").parquet(f"{work}/end")
-    run()
+    if max_files:
+        end.write.mode("append").parquet(f"{work}/end")
+        run()
     return spark.read.schema(stateful.TIMEOUT_SCHEMA).parquet(f"{work}/out")
 
 

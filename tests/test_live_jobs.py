@@ -63,3 +63,12 @@ def test_every_order_gets_one_outcome(spark, data_root, scratch):
     outcomes = streams.keyed_user_process(spark, scratch, max_files=1)
     events = spark.read.parquet(f"{scratch}/order_events.parquet").groupBy("order_ref").count()
     assert sorted((r.order_ref, r.events) for r in outcomes.collect()) == sorted(map(tuple, events.collect()))
+
+
+def test_stored_orders_take_two_micro_batches(spark, data_root, scratch):
+    # One for the events, one for the timers: each starts every task and state store anew.
+    run_id = scratch.split("/")[-1]
+    first = sorted(map(tuple, streams.keyed_user_process(spark, f"{data_root}/sf0.01", run_id).collect()))
+    commits = f"{job_dir(spark, 'keyed_user_process', run_id)}/checkpoint/commits"
+    assert spark.read.format("binaryFile").load(commits).count() == 2
+    assert sorted(map(tuple, streams.keyed_user_process(spark, f"{data_root}/sf0.01", run_id).collect())) == first
