@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from rillflow.llm import bpe, packing, pii
 from rillflow.llm.chat import END, perspectives
-from rillflow.llm.toxicity import log_ratios, toxicity_scorer
+from rillflow.llm.toxicity import WordHashes, log_ratios, pair_ratios, toxicity_scorer, word_pairs, words
 
 # Made-up texts with odd spacing, scripts, special tokens and a very long word.
 TEXTS = [None, "", " ", "a  b\n\n c ", "don't we'll x's ''s '", "<|endoftext|> and <|endoftext|>", "é ẞ 日本 😀 ٣",
@@ -158,6 +158,56 @@ def test_every_word_is_smoothed_through_the_shared_counts(spark):
     assert found[hashed["plain"]] < 0 < found[hashed["insult"]]
 
 
+def test_words_are_judged_by_the_word_before(spark):
+    draw = random.Random(8)
+    common = ["".join(draw.choices("aeinrst", k=5)) for _ in range(200)]
+    rows = []
+    for i in range(2000):
+        said = draw.choices(common, k=40)
+        # A made-up insult of two words, which ordinary texts hold too, but the other way round.
+        said[20:22] = ["grum", "bol"] if i % 4 == 0 else ["bol", "grum"]
+        rows.append((i, " ".join(said), int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    score = toxicity_scorer(docs, docs.select("doc_id", "toxic"))
+    plain = " ".join(common[:38])
+    new = spark.createDataFrame([(0, plain + " bol grum"), (1, plain + " grum bol")], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in new.select("doc_id", score("text").alias("score")).collect()}
+    assert found[0] < 0.5 < found[1]
+
+
+def test_pair_ratios_match_plain_counting(spark):
+    draw = random.Random(10)
+    vocabulary = [f"w{i}" for i in range(30)]
+    rows = [(i, " ".join(draw.choices(vocabulary, range(1, 31), k=draw.randrange(60))), i % 3 // 2) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(3)
+    others = docs.selectExpr("doc_id + 1000 as doc_id", "text")  # without labels
+    counts = word_pairs(docs.select("doc_id", "text").union(others), docs.select("doc_id", "toxic"), 4)
+    keys, after, table = pair_ratios(counts)
+    pairs, said = ({}, {}), ({}, {})
+    for _, text, toxic in rows:
+        for before, word in zip([None, *text.split()], text.split()):
+            pairs[toxic][before, word] = pairs[toxic].get((before, word), 0) + 1
+            said[toxic][word] = said[toxic].get(word, 0) + 1
+    follows = [{w: sum(pair[1] == w for pair in pairs[c]) for w in vocabulary} for c in (0, 1)]
+    total = [sum(f.values()) for f in follows]
+    shared = {w: (follows[0][w] + follows[1][w] + 1) / (sum(total) + len(vocabulary)) for w in vocabulary}
+
+    def likely(c, word, before=None):
+        lower = (max(follows[c][word] - 2, 0) + sum(min(n, 2) for n in follows[c].values()) * shared[word]) / total[c]
+        if before is None:
+            return lower
+        left = sum(max(n - 2, 0) for pair, n in pairs[c].items() if pair[0] == before)
+        return (max(pairs[c].get((before, word), 0) - 2, 0) + (said[c][before] - left) * lower) / said[c][before]
+
+    hashes = words(" ".join(vocabulary), WordHashes())
+    off = []
+    for before, hashed in zip(vocabulary, hashes & np.uint64(0xFFFFFFFF)):
+        found = table.ratios(hashes, np.full(len(hashes), hashed)) + after[keys == hashed].sum()
+        expected = [np.log(likely(1, w, before) / likely(0, w, before)) - np.log(likely(1, w) / likely(0, w)) for w in vocabulary]
+        off.extend(np.abs(found - expected))
+    assert len(off) == 900 and max(off) < 0.1251  # Ratios of pairs are kept in steps of a quarter.
+
+
 def test_every_speaker_gets_a_perspective(spark):
     # A made-up conversation of three, with a repeated turn and a marker in a text.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", f"Hello{END}"), (1, 2, "bob", f"Hello{END}"),
