@@ -31,6 +31,7 @@ DISCOUNT = 2.0  # taken off every count; what follows no more words than this ha
 BUCKET_LABELS = 2000  # labels that a task looks up at a time, on average
 PAIRS_AT_ONCE = 4_000_000  # words whose pairs a task combines before it sends them
 MIX = np.uint64(0x9E3779B97F4A7C15)
+WORD_PARTS = 8  # places, at most, in which the word pairs of one word are counted
 SHARD_PAIRS = 50_000  # word pairs in a shard of their table, on average
 WORDS_AT_ONCE = 200_000  # words that are looked up together when texts are scored
 SPANS = (1, 3, 8)  # words in the spans that are compared beside the whole text
@@ -46,8 +47,12 @@ class WordHashes(dict):
         return value
 
 
+def split_words(text: str | bytes | None) -> list[bytes]:
+    return (text.encode() if isinstance(text, str) else text or b"").translate(WORD_BYTES).split()
+
+
 def words(text: str | bytes | None, hashes: WordHashes) -> np.ndarray:
-    found = (text.encode() if isinstance(text, str) else text or b"").translate(WORD_BYTES).split()
+    found = split_words(text)
     return np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found))
 
 
@@ -70,11 +75,17 @@ def _mixed(values: np.ndarray, buckets: int) -> np.ndarray:
     return (values * MIX >> np.uint64(20)) % np.uint64(buckets)
 
 
+def _filter_places(ids: np.ndarray, size: int) -> np.ndarray:
+    """Two places for each id, which other ids seldom share both."""
+    ids = ids.view(np.uint64)
+    return np.stack([_mixed(ids, size), _mixed(ids * MIX, size)])
+
+
 def id_filter(labelled: DataFrame, size: int) -> np.ndarray:
-    """Bits, ``size`` of them, at the hashes of all labelled ids."""
+    """Bits, ``size`` of them, at two hashes of all labelled ids."""
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = _mixed(batch.column(0).to_numpy().view(np.uint64), size)
+            at = _filter_places(batch.column(0).to_numpy(), size).ravel()
             yield pa.RecordBatch.from_arrays([pa.array((at >> np.uint64(5)).astype(np.int64)),
                                               pa.array((np.uint64(1) << (at & np.uint64(31))).astype(np.int64))], ["at", "bits"])
 
@@ -87,7 +98,8 @@ def id_filter(labelled: DataFrame, size: int) -> np.ndarray:
 
 def labelled_texts(texts: DataFrame, labelled: DataFrame, buckets: int) -> DataFrame:
     """``bucket, kind, rows``: the texts and the labels of the same ids in the same bucket, packed
-    and compressed, with the labels (kind 0) first. Most texts without a label stay where they are."""
+    and compressed, with the labels (kind 0) first. Of the texts only the words travel, and most texts
+    without a label stay where they are."""
     size = 16 * BUCKET_LABELS * buckets
     known = id_filter(labelled, size)
 
@@ -95,12 +107,12 @@ def labelled_texts(texts: DataFrame, labelled: DataFrame, buckets: int) -> DataF
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if kind:
-                    at = _mixed(batch.column(0).to_numpy().view(np.uint64), size)
-                    batch = batch.filter(pa.array(known[at >> np.uint64(5)] >> (at & np.uint64(31)).astype(np.uint32) & 1 == 1))
+                    at = _filter_places(batch.column(0).to_numpy(), size)
+                    batch = batch.filter(pa.array((known[at >> np.uint64(5)] >> (at & np.uint64(31)).astype(np.uint32) & 1 == 1).all(axis=0)))
                 if not batch.num_rows:
                     continue
                 ids = batch.column(0).to_numpy()
-                column = [t.as_buffer().to_pybytes() for t in batch.column(1)] if kind else batch.column(1).to_pylist()
+                column = [b" ".join(split_words(t.as_buffer().to_pybytes())) for t in batch.column(1)] if kind else batch.column(1).to_pylist()
                 rows = [(bucket, _compressed((ids[part], [column[i] for i in part])))
                         for bucket, part in _parted(_mixed(ids.view(np.uint64), buckets))]
                 yield pa.RecordBatch.from_arrays(
@@ -123,8 +135,9 @@ def word_pairs(texts: DataFrame, labelled: DataFrame, buckets: int) -> DataFrame
     often it stands at all. The first word of a text follows none, which counts as one more word.
     The other rows say how often ``word`` follows ``before``, less the discount, if anything is left.
 
-    A task sends each of its word pairs once, in blocks by the hash of the pair, so that a very
-    common word is counted in many tasks. Of the word before, 32 bits are enough."""
+    A task sends each of its word pairs once, in blocks by the hash of the word and a few bits of the
+    word before. So a very common word is counted in several tasks, but no word in more of them as the
+    corpus grows, and what is sent grows no faster than the texts. Of the word before, 32 bits are enough."""
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, found, size = WordHashes(), ([], []), 0
         bucket = labels = None
@@ -135,7 +148,7 @@ def word_pairs(texts: DataFrame, labelled: DataFrame, buckets: int) -> DataFrame
                 word, before = joined[1:], joined[:-1].astype(np.uint32)
                 word, before, times = _distinct(word[word != 0], before[word != 0])
                 rows = [(part, _compressed((word[at], before[at], times[at])))
-                        for part, at in _parted(_mixed(word ^ before, buckets))]
+                        for part, at in _parted(_mixed(word ^ before % WORD_PARTS, buckets))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[0] for r in rows], pa.int64()), pa.array([kind] * len(rows), pa.int32()),
                      pa.array([r[1] for r in rows], pa.binary())], ["bucket", "kind", "rows"])
@@ -160,21 +173,26 @@ def word_pairs(texts: DataFrame, labelled: DataFrame, buckets: int) -> DataFrame
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns))
-        for (_, toxic), same in groupby(rows, lambda row: (row[0].as_py(), row[1].as_py())):
-            word, before, times = _distinct(*(np.concatenate(column) for column in zip(*(_opened(row[2]) for row in same))))
+        for _, same in groupby(rows, lambda row: row[0].as_py()):
+            blocks = [(word, before, np.outer(times, (toxic.as_py(), 1 - toxic.as_py())))
+                      for _, toxic, block in same for word, before, times in [_opened(block)]]
+            word, before, times = _distinct(*map(np.concatenate, zip(*blocks)))
+            if not len(word):
+                continue
             first = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
-            left = np.flatnonzero((times > DISCOUNT) & (before != 0))
-            counts = np.r_[np.diff(np.r_[first, len(word)]), times[left] - int(DISCOUNT)]
-            said = np.r_[np.add.reduceat(times, first), np.zeros(len(left), np.int64)]
+            more = np.maximum(times - int(DISCOUNT), 0)
+            left = np.flatnonzero(more.any(axis=1) & (before != 0))
+            counts = np.r_[np.add.reduceat(times > 0, first, dtype=np.int64), more[left]]
+            said = np.r_[np.add.reduceat(times, first), np.zeros((len(left), 2), np.int64)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.r_[word[first], word[left]].view(np.int64)),
                  pa.array(np.r_[np.zeros(len(first), np.int64), before[left]], mask=np.arange(len(counts)) < len(first)),
-                 *(pa.array(values * on) for values in (counts, said) for on in (toxic, 1 - toxic))],
+                 *map(pa.array, (*counts.T, *said.T))],
                 ["word", "before", "toxic", "ordinary", "toxic_times", "ordinary_times"])
 
     sums = ("toxic", "ordinary", "toxic_times", "ordinary_times")
     return (labelled_texts(texts, labelled, buckets).mapInArrow(pairs, "bucket long, kind int, rows binary")
-            .repartition("bucket").sortWithinPartitions("bucket", "kind")
+            .repartition("bucket").sortWithinPartitions("bucket")
             .mapInArrow(counted, "word long, before long, " + ", ".join(f"{c} long" for c in sums))
             .groupBy("word", "before").agg(*(F.sum(c).alias(c) for c in sums)))
 
@@ -279,8 +297,8 @@ class PairTable(NamedTuple):
                                  "low": [slots.astype(np.uint8).tobytes()]})
 
         step = F.greatest(F.lit(-64), F.least(F.lit(63), F.round(F.col("ratio") * 4))).cast("int") + 64
-        found = (pairs.withColumn("step", step).where("step <> 64")
-                 .withColumn("shard", F.pmod(F.col("word").bitwiseXOR(F.col("before")), F.lit(shards)))
+        shard = F.pmod(F.col("word").bitwiseXOR(F.col("before")), F.lit(shards))
+        found = (pairs.select("word", "before", step.alias("step"), shard.alias("shard")).where("step <> 64")
                  .groupBy("shard").applyInPandas(built, "shard long, seed long, high binary, low binary").toPandas())
         high, low = (np.zeros((shards, 3 * third), kind) for kind in (np.uint16, np.uint8))
         seeds = np.zeros(shards, np.uint64)

@@ -208,6 +208,29 @@ def test_pair_ratios_match_plain_counting(spark):
     assert len(off) == 900 and max(off) < 0.1251  # Ratios of pairs are kept in steps of a quarter.
 
 
+def rows_from_python(plan):
+    """The most rows that one Python step of an executed plan returned."""
+    if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+        return rows_from_python(plan.executedPlan())
+    if plan.getClass().getSimpleName().endswith("QueryStageExec"):
+        return rows_from_python(plan.plan())
+    own = plan.metrics().get("pythonNumRowsReceived")
+    below = plan.children()
+    return max([own.get().value() if own.isDefined() else 0, *(rows_from_python(below.apply(i)) for i in range(below.size()))])
+
+
+def test_words_are_not_counted_in_more_places_as_the_labels_grow(spark):
+    draw = random.Random(11)
+    vocabulary = [f"w{i}" for i in range(300)]
+    docs = spark.createDataFrame([(i, " ".join(draw.choices(vocabulary, k=200)), i % 2) for i in range(200)],
+                                 "doc_id long, text string, toxic int")
+    counts = word_pairs(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), 64)
+    found = counts.collect()
+    pairs = sum(row.before is not None for row in found)
+    assert len(found) - pairs == 300 and sum(row.toxic_times + row.ordinary_times for row in found) == 200 * 200
+    assert 300 + pairs < rows_from_python(counts._jdf.queryExecution().executedPlan()) <= 8 * 300 + pairs
+
+
 def test_every_speaker_gets_a_perspective(spark):
     # A made-up conversation of three, with a repeated turn and a marker in a text.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", f"Hello{END}"), (1, 2, "bob", f"Hello{END}"),
